@@ -135,3 +135,8 @@ SELECT * EXCLUDE (errors, rn) FROM (
   FROM ({VALIDATE_CLAIM_EVENTS_SQL}) v WHERE len(errors) = 0
 ) WHERE rn = 1
 """
+
+# DuckDB reference SQL: rejected rows with the audit time of a run at 2025-09-01 00:00 UTC.
+CLAIM_EVENTS_QUARANTINE_SQL = f"""
+SELECT v.*, TIMESTAMP '2025-09-01 00:00:00' AS audit_ts FROM ({VALIDATE_CLAIM_EVENTS_SQL}) v WHERE len(errors) > 0
+"""

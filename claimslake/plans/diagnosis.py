@@ -89,3 +89,8 @@ SELECT code, description, _source_file, _ingest_ts FROM (
   FROM ({VALIDATE_DIAGNOSIS_SQL}) v WHERE len(errors) = 0
 ) WHERE rn = 1
 """
+
+# DuckDB reference SQL: rejected rows with the audit time of a run at 2025-09-01 00:00 UTC.
+DIAGNOSIS_QUARANTINE_SQL = f"""
+SELECT v.*, TIMESTAMP '2025-09-01 00:00:00' AS audit_ts FROM ({VALIDATE_DIAGNOSIS_SQL}) v WHERE len(errors) > 0
+"""

@@ -158,3 +158,13 @@ SELECT * EXCLUDE (errors, rn) FROM (
   FROM ({VALIDATE_MEMBERS_SQL}) v WHERE len(errors) = 0
 ) WHERE rn = 1
 """
+
+# DuckDB reference SQL: rejected members, masked, with the audit time of a run at 2025-09-01.
+MEMBERS_QUARANTINE_SQL = f"""
+SELECT member_id, name, make_date(year(dob), 1, 1) AS dob, gender, region, plan_type, effective_date,
+  CASE WHEN email IS NULL THEN NULL
+       ELSE substring(email, 1, 1) || '*****' ||
+            CASE WHEN strpos(email, '@') > 0 THEN substring(email, strpos(email, '@')) ELSE '' END END AS email,
+  is_active, last_updated, _ingest_ts, errors, TIMESTAMP '2025-09-01 00:00:00' AS audit_ts
+FROM ({VALIDATE_MEMBERS_SQL}) v WHERE len(errors) > 0
+"""

@@ -167,3 +167,8 @@ SELECT provider_id, name, specialty, address, city, state, is_active, tin, last_
   FROM ({VALIDATE_PROVIDERS_SQL}) v WHERE len(errors) = 0
 ) WHERE rn = 1
 """
+
+# DuckDB reference SQL: rejected rows with the audit time of a run at 2025-09-01 00:00 UTC.
+PROVIDERS_QUARANTINE_SQL = f"""
+SELECT v.*, TIMESTAMP '2025-09-01 00:00:00' AS audit_ts FROM ({VALIDATE_PROVIDERS_SQL}) v WHERE len(errors) > 0
+"""
