@@ -197,21 +197,23 @@ def provider_amount_quantiles_approx(unified: DataFrame, providers: DataFrame,
                     F.col("q")[1].alias("p95_amount"))
 
 
-def distinct_members_per_provider_approx(unified: DataFrame, providers: DataFrame,
+def distinct_members_per_provider_approx(unified: DataFrame, members: DataFrame, providers: DataFrame,
                                          lg_config_k: int = 12) -> DataFrame:
-    """Approximate distinct members per provider and month.
+    """Approximate distinct known members per provider and month.
 
-    Mergeable HLL sketches are built per raw provider id and month, then
-    unioned after matching to the provider dimension, so unknown ids fold
-    into the NULL group without a second pass over the claims.
+    Claims are first cut to distinct (provider id, month, member id)
+    triples with their claim counts (partial aggregation absorbs hot
+    providers), the triples are matched to both dimensions (an unknown
+    member counts as none, an unknown provider folds into the NULL group),
+    and per group a mergeable HLL sketch estimates the distinct members.
     """
     month = month_start("claim_date").alias("month_start")
-    pre = unified.groupBy("provider_id", month).agg(
-        F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("member_id", lg_config_k).alias("sk"))
-    m = _match(pre, providers, "provider_id", [])
-    return m.groupBy(F.col("d_provider_id").alias("provider_id"), "month_start").agg(
+    triples = unified.groupBy("provider_id", month, "member_id").agg(F.count(F.lit(1)).alias("n"))
+    m = _match(triples, members, "member_id", [])
+    mp = _match(m, providers, "provider_id", [])
+    return mp.groupBy(F.col("d_provider_id").alias("provider_id"), "month_start").agg(
         F.sum("n").alias("claim_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("members_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("d_member_id", lg_config_k)).alias("members_estimate"))
 
 
 def members_with_plan_changes(clean_members: DataFrame) -> DataFrame:

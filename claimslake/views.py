@@ -322,9 +322,11 @@ def provider_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> Da
                                                silver_providers(spark, tables_dir))
 
 
-def distinct_members_per_provider_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_members_per_provider_approx(spark: SparkSession, tables_dir: str,
+                                         run: dt.datetime | None = None) -> DataFrame:
     """Approximate distinct members per provider and month."""
     return rp.distinct_members_per_provider_approx(unify_claims(spark, tables_dir),
+                                                   silver_members(spark, tables_dir, run),
                                                    silver_providers(spark, tables_dir))
 
 
