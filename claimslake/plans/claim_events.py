@@ -42,7 +42,10 @@ def parse_claim_events(bronze: DataFrame) -> DataFrame:
     """
     parsed = F.from_json("raw_json", EVENT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT,
                                                     "mode": "PERMISSIVE"})
-    j = bronze.select(parsed.alias("j"), "_source_file", "_ingest_ts")
+    # The parsed struct leaves through a one-element generator: filters on
+    # the typed fields (such as the rule results) cannot be pushed below it,
+    # so each line is parsed once instead of once per referenced field.
+    j = bronze.select(F.inline(F.array(F.struct(parsed.alias("j"), "_source_file", "_ingest_ts"))))
     ok = F.col(f"j.{_CORRUPT}").isNull()
 
     def field(name: str):

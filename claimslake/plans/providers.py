@@ -55,7 +55,9 @@ def parse_providers(bronze: DataFrame) -> DataFrame:
 
     No row is dropped: a document that does not parse gives NULL fields.
     """
-    j = bronze.select(F.from_json("raw_json", DOCUMENT_SCHEMA).alias("d"), "_source_file", "_ingest_ts")
+    doc = F.from_json("raw_json", DOCUMENT_SCHEMA)
+    # parsed once: see the note in claim_events.parse_claim_events
+    j = bronze.select(F.inline(F.array(F.struct(doc.alias("d"), "_source_file", "_ingest_ts"))))
     return type_providers(j.select("d.*", "_source_file", "_ingest_ts"))
 
 

@@ -67,8 +67,18 @@ def run_time(spark: SparkSession, value: dt.datetime | None = None) -> RunTime:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One raw feed table of ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One raw feed table of ``tables_dir``.
+
+    A table that arrives in fewer splits than the session has cores (one
+    small file with one row group) is spread round-robin first, so typing
+    and validation do not run in a single task; a table read from many
+    files is left as it is.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def _ts(value: dt.datetime):
