@@ -38,7 +38,7 @@ from claimslake.sources.jdbc import read_jdbc, suffix_predicates, write_jdbc
 from claimslake.sources.tables import (
     Lake, create_namespaces, publish_snapshot, read_bronze, read_snapshot, register_table)
 from claimslake.streaming.drain import drain_batches, drain_to_bronze
-from claimslake.streaming.incremental import ClaimFeed, apply_batch
+from claimslake.streaming.incremental import ClaimFeed, apply_batch, folded_summary
 
 CLAIMS_BATCH = "claims_batch"
 CLAIMS_STREAM = "claims_stream"
@@ -148,14 +148,25 @@ def members_database_to_bronze(spark: SparkSession, lake: Lake, db: Database,
 
 # ---- bronze to silver ----------------------------------------------------------
 
+def summary_deltas_path(lake: Lake, feed: str) -> str:
+    """Where a claim feed records its per-batch monthly-summary changes."""
+    return f"{lake.root}/ops/provider_monthly_summary_deltas/{feed}"
+
+
 def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.datetime | None = None) -> None:
-    """Quarantine and upsert the bronze rows added since the last batch."""
+    """Quarantine and upsert the bronze rows added since the last batch.
+
+    Each batch also records how it changes the monthly provider summary,
+    so that :func:`provider_monthly_summary_incremental` never rescans
+    the claims.
+    """
     spec = CLAIM_FEEDS[feed]
     _ensure_dir(spark, lake.bronze(feed))
     stream = spark.readStream.schema(BRONZE_SCHEMAS[feed]).parquet(lake.bronze(feed))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spec, batch, lake.silver(feed), lake.quarantine(feed), batch_id, audit_ts)
+        apply_batch(spec, batch, lake.silver(feed), lake.quarantine(feed), batch_id, audit_ts,
+                    summary_deltas_path(lake, feed))
 
     drain_batches(stream, handle, lake.checkpoint(f"{feed}_silver"))
 
@@ -252,6 +263,24 @@ def gold_claims_with_fraud_score(spark: SparkSession, lake: Lake) -> DataFrame:
     return gold.with_fraud_score(enriched)
 
 
+def provider_monthly_summary_incremental(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The monthly provider summary kept from per-batch changes.
+
+    The change records of both claim feeds (one compact row per touched
+    group and batch) are folded into groups, matched to the current silver
+    providers and merged; groups whose count falls to zero disappear.
+    Equals the summary recomputed over current silver.
+    """
+    from claimslake.sources.tables import read_batches
+    parts = [read_batches(spark, summary_deltas_path(lake, f)) for f in (CLAIMS_BATCH, CLAIMS_STREAM)]
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        raise RuntimeError("no claim batches applied yet")
+    deltas = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    groups = folded_summary(deltas)
+    return gold.summary_from_groups(groups, read_snapshot(spark, lake.silver(PROVIDERS)))
+
+
 def register_lake(spark: SparkSession, lake: Lake) -> None:
     """Declare the layers and point the catalog tables at the current data."""
     create_namespaces(spark, lake)

@@ -152,14 +152,28 @@ def provider_monthly_summary(claims: DataFrame, providers: DataFrame | None = No
     if providers is None:
         agg = claims.groupBy("provider_id", month, "status").agg(
             F.count(F.lit(1)).alias("claim_count"), F.sum("amount").alias("total_amount"))
-    else:
-        pre = claims.groupBy("provider_id", month, "status").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
-        keys = providers.select(F.col("provider_id").alias("p_provider_id"))
-        matched = pre.join(keys, F.col("provider_id") == F.col("p_provider_id"), "left")
-        agg = matched.groupBy(F.col("p_provider_id").alias("provider_id"), "month_start", "status").agg(
-            F.sum("n").alias("claim_count"), F.sum("s").alias("total_amount"))
-    return agg.select("provider_id", "month_start", "status", "claim_count",
+        return _summary_columns(agg)
+    pre = claims.groupBy("provider_id", month, "status").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+    return summary_from_groups(pre, providers)
+
+
+def summary_from_groups(groups: DataFrame, providers: DataFrame) -> DataFrame:
+    """Summary rows from (raw provider id, month, status, n, s) groups.
+
+    Groups are matched to the provider dimension; unknown ids merge into
+    the NULL provider group.
+    """
+    keys = providers.select(F.col("provider_id").alias("p_provider_id"))
+    matched = groups.join(keys, F.col("provider_id") == F.col("p_provider_id"), "left")
+    agg = matched.groupBy(F.col("p_provider_id").alias("provider_id"), "month_start", "status").agg(
+        F.sum("n").alias("claim_count"), F.sum("s").alias("total_amount"))
+    return _summary_columns(agg)
+
+
+def _summary_columns(agg: DataFrame) -> DataFrame:
+    return agg.select("provider_id", "month_start", "status",
+                      F.col("claim_count").cast("bigint").alias("claim_count"),
                       F.col("total_amount").cast("decimal(28,2)").alias("total_amount"),
                       exact_mean(F.col("total_amount"), F.col("claim_count")).alias("avg_amount"))
 

@@ -104,6 +104,12 @@ def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id:010d}")
 
 
+def batch_partition_exists(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether the folder of ``batch_id`` was completely written."""
+    fs, p, jvm = _fs(spark, f"{table}/batch={batch_id:010d}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
 def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
     """All batch folders of a per-batch table, or None when there is none."""
     fs, p, _ = _fs(spark, table)

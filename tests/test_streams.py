@@ -88,3 +88,27 @@ def test_events_refuse_null_keys_in_silver(spark, scratch):
     with pytest.raises(Exception, match="NULL member_id"):
         require_not_null(df, ["claim_id", "member_id"], "silver claims_stream").write.parquet(f"{scratch}/x")
     assert F is not None
+
+
+def test_replayed_batch_counts_once_in_summary(spark, scratch):
+    from claimslake.streaming.incremental import apply_batch, folded_summary
+    lake = Lake(scratch)
+    spec = jobs.CLAIM_FEEDS[jobs.CLAIMS_BATCH]
+    cols = cb.BRONZE_COLUMNS[:-2]
+    rows = [dict(zip(cols, ["C1", "M1", "P1", "2025-01-02", "2025-01-01", "10.00", "PAID", "A10", "1",
+                            "PRO", "WEB", None, "2025-01-01 00:00:00"]), _source_file="f1", _ingest_ts=dt.datetime(2025, 1, 1)),
+            dict(zip(cols, ["C2", "M1", "P1", "2025-01-02", "2025-01-01", "5.00", "PAID", "A10", "1",
+                            "PRO", "WEB", None, "2025-01-01 00:00:00"]), _source_file="f1", _ingest_ts=dt.datetime(2025, 1, 1))]
+    first = spark.createDataFrame(rows, jobs.BRONZE_SCHEMAS[jobs.CLAIMS_BATCH])
+    newer = spark.createDataFrame([{**rows[0], "amount": "30.00", "status": "REJECTED",
+                                    "ingest_timestamp": "2025-02-01 00:00:00", "_source_file": "f2"}],
+                                  jobs.BRONZE_SCHEMAS[jobs.CLAIMS_BATCH])
+    deltas = jobs.summary_deltas_path(lake, jobs.CLAIMS_BATCH)
+    args = (lake.silver(jobs.CLAIMS_BATCH), lake.quarantine(jobs.CLAIMS_BATCH))
+    apply_batch(spec, first, *args, 0, deltas_path=deltas)
+    apply_batch(spec, newer, *args, 1, deltas_path=deltas)
+    apply_batch(spec, newer, *args, 1, deltas_path=deltas)  # replay of batch 1
+    got = {(r["status"], r["n"], str(r["s"])) for r in
+           folded_summary(read_batches(spark, deltas)).collect()}
+    assert got == {("PAID", 1, "5.00"), ("REJECTED", 1, "30.00")}
+    assert read_snapshot(spark, lake.silver(jobs.CLAIMS_BATCH)).count() == 2
