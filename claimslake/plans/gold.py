@@ -107,9 +107,31 @@ def claims_with_providers(unified: DataFrame, providers: DataFrame) -> DataFrame
 
 def claims_enriched(unified: DataFrame, members: DataFrame, providers: DataFrame,
                     diagnosis: DataFrame) -> DataFrame:
-    """Every silver claim with member, plan, provider, specialty and code text."""
-    described = describe_codes(lookup_diagnosis(unified, diagnosis))
-    j = (unified.join(described, "claim_id", "left")
+    """Every silver claim with member, plan, provider, specialty and code text.
+
+    One pass over the claims: each claim's codes are exploded with the
+    claim row carried on its first code only, described through the
+    broadcast code list, and grouped once by claim id (a group holds at
+    most one claim per feed), which yields the shared description text and
+    the claim rows together, so silver is computed once and no join on the
+    claim id is needed.
+    """
+    claim_cols = ["claim_id", "claim_date", "amount", "status", "member_id", "provider_id"]
+    exploded = unified.select(
+        "feed", "claim_id", F.struct(*claim_cols).alias("claim"),
+        F.posexplode_outer("icd10_codes").alias("code_pos", "code"))
+    described = exploded.join(_codes(diagnosis), F.col("code") == F.col("d_code"), "left")
+    first = F.coalesce(F.col("code_pos"), F.lit(0)) == 0
+    line = F.concat(F.coalesce("code", F.lit("")), F.lit(": "), F.coalesce("description", F.lit("")))
+    rank = F.when(F.col("feed") == FEED_BATCH, F.lit(0)).otherwise(F.lit(1))
+    grouped = described.groupBy("claim_id").agg(
+        F.array_sort(F.collect_list(F.struct(rank.alias("r"), F.col("code_pos").alias("p"),
+                                             line.alias("l")))).alias("lines"),
+        F.collect_list(F.when(first, F.col("claim"))).alias("claims"))
+    claims = grouped.select(
+        F.explode("claims").alias("c"),
+        F.concat_ws("\n", F.transform("lines", lambda x: x["l"])).alias("icd10_code_descriptions"))
+    j = (claims.select("c.*", "icd10_code_descriptions")
          .join(_member_dim(members), F.col("member_id") == F.col("m_member_id"), "left")
          .join(_provider_dim(providers), F.col("provider_id") == F.col("p_provider_id"), "left"))
     return j.select("claim_id", "claim_date", "amount", "status",
