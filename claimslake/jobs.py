@@ -19,6 +19,8 @@ wall clock is used.
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -36,7 +38,8 @@ from claimslake.plans import providers as pv
 from claimslake.sources.files import file_lineage, ingest_csv, ingest_json_lines
 from claimslake.sources.jdbc import read_jdbc, suffix_predicates, write_jdbc
 from claimslake.sources.tables import (
-    Lake, create_namespaces, publish_snapshot, read_bronze, read_snapshot, register_table)
+    Lake, append_table, create_tables, current_snapshot, publish_snapshot, read_batches, read_bronze,
+    read_snapshot, register_table, register_views, write_quarantine)
 from claimslake.streaming.drain import drain_batches, drain_to_bronze
 from claimslake.streaming.incremental import ClaimFeed, apply_batch, folded_summary
 
@@ -142,7 +145,7 @@ def members_database_to_bronze(spark: SparkSession, lake: Lake, db: Database,
     snapshot = read_jdbc(spark, db.url, db.table, db.properties, predicates=suffix_predicates('"MemberID"'))
     ts = _lit_ts(ingest_ts if ingest_ts is not None else dt.datetime.now(dt.timezone.utc))
     rows = mb.bronze_from_source(snapshot, ts).select(*mb.BRONZE_COLUMNS)
-    rows.write.mode("append").parquet(lake.bronze(MEMBERS))
+    append_table(rows, lake.bronze(MEMBERS))
     return spark.read.parquet(lake.bronze(MEMBERS)).filter(F.col("_ingest_ts") == ts)
 
 
@@ -169,6 +172,10 @@ def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.da
                     summary_deltas_path(lake, feed))
 
     drain_batches(stream, handle, lake.checkpoint(f"{feed}_silver"))
+    if read_snapshot(spark, lake.silver(feed)) is None:
+        # no claim has arrived yet: publish an empty table of the silver shape
+        empty = spark.createDataFrame([], BRONZE_SCHEMAS[feed])
+        publish_snapshot(spec.latest(spec.typed(empty)).select(*spec.columns), lake.silver(feed))
 
 
 def refresh_claims_batch(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime | None = None,
@@ -193,8 +200,7 @@ def _rebuild_dimension(validated: DataFrame, lake: Lake, feed: str, latest, requ
     try:
         valid, rejected = split_valid(validated)
         audit = _lit_ts(audit_ts) if audit_ts is not None else F.current_timestamp()
-        rejected = rejected.withColumn("audit_ts", audit)
-        publish_snapshot(mask(rejected) if mask else rejected, lake.quarantine(feed))
+        write_quarantine(mask(rejected) if mask else rejected, lake.quarantine(feed), audit)
         silver = require_not_null(latest(valid), required, f"silver {feed}")
         path = publish_snapshot(silver, lake.silver(feed))
     finally:
@@ -240,26 +246,18 @@ def refresh_diagnosis(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime |
 
 # ---- gold ------------------------------------------------------------------------
 
-def _silver_or_empty(spark: SparkSession, lake: Lake, feed: str, schema_of: DataFrame) -> DataFrame:
+def _silver(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
     df = read_snapshot(spark, lake.silver(feed))
-    return df if df is not None else spark.createDataFrame([], schema_of.schema)
+    if df is None:
+        raise RuntimeError(f"silver {feed} has no snapshot yet; run its refresh job first")
+    return df
 
 
 def gold_claims_with_fraud_score(spark: SparkSession, lake: Lake) -> DataFrame:
     """Fraud-scored gold claims over the lake's current silver tables."""
-    batch = read_snapshot(spark, lake.silver(CLAIMS_BATCH))
-    events = read_snapshot(spark, lake.silver(CLAIMS_STREAM))
-    frames = [f for f in (batch, events) if f is not None]
-    if not frames:
-        raise RuntimeError("no silver claims yet; run the claim refresh jobs first")
-    if batch is None:
-        batch = events.withColumn("service_date", F.lit(None).cast("date")).limit(0)
-    if events is None:
-        events = batch.drop("service_date").withColumnRenamed("ingest_timestamp", "event_timestamp").limit(0)
-    unified = gold.unify_claims(batch, events)
-    enriched = gold.claims_enriched(unified, read_snapshot(spark, lake.silver(MEMBERS)),
-                                    read_snapshot(spark, lake.silver(PROVIDERS)),
-                                    read_snapshot(spark, lake.silver(DIAGNOSIS)))
+    unified = gold.unify_claims(_silver(spark, lake, CLAIMS_BATCH), _silver(spark, lake, CLAIMS_STREAM))
+    enriched = gold.claims_enriched(unified, _silver(spark, lake, MEMBERS), _silver(spark, lake, PROVIDERS),
+                                    _silver(spark, lake, DIAGNOSIS))
     return gold.with_fraud_score(enriched)
 
 
@@ -271,7 +269,6 @@ def provider_monthly_summary_incremental(spark: SparkSession, lake: Lake) -> Dat
     providers and merged; groups whose count falls to zero disappear.
     Equals the summary recomputed over current silver.
     """
-    from claimslake.sources.tables import read_batches
     parts = [read_batches(spark, summary_deltas_path(lake, f)) for f in (CLAIMS_BATCH, CLAIMS_STREAM)]
     parts = [p for p in parts if p is not None]
     if not parts:
@@ -281,13 +278,28 @@ def provider_monthly_summary_incremental(spark: SparkSession, lake: Lake) -> Dat
     return gold.summary_from_groups(groups, read_snapshot(spark, lake.silver(PROVIDERS)))
 
 
+MEMBERS_BRONZE_SCHEMA = T.StructType([
+    T.StructField(c, T.TimestampType() if c in ("dob", "effective_date", "last_updated", "_ingest_ts")
+                  else T.BooleanType() if c == "is_active" else T.StringType())
+    for c in mb.BRONZE_COLUMNS])
+
+
+def declare_lake(spark: SparkSession, lake: Lake) -> None:
+    """Create the bronze, silver, gold and ops namespaces and typed bronze tables if absent."""
+    create_tables(spark, lake, {**BRONZE_SCHEMAS, MEMBERS: MEMBERS_BRONZE_SCHEMA})
+
+
+def serve_masked_members(spark: SparkSession, lake: Lake, view: str = "masked_members",
+                         privileged: bool = False) -> DataFrame:
+    """Serve the lake's silver members through the SQL masks as ``view``."""
+    return gold.serve_masked_members(_silver(spark, lake, MEMBERS), view, privileged)
+
+
 def register_lake(spark: SparkSession, lake: Lake) -> None:
-    """Declare the layers and point the catalog tables at the current data."""
-    create_namespaces(spark, lake)
+    """Point the catalog tables at the current data of every layer."""
     for feed in (CLAIMS_BATCH, CLAIMS_STREAM, PROVIDERS, DIAGNOSIS, MEMBERS):
         if read_bronze(spark, lake.bronze(feed)) is not None:
             register_table(spark, f"bronze.{feed}", lake.bronze(feed))
-    from claimslake.sources.tables import current_snapshot
     for feed in (CLAIMS_BATCH, CLAIMS_STREAM, PROVIDERS, DIAGNOSIS, MEMBERS):
         path = current_snapshot(spark, lake.silver(feed))
         if path:
@@ -302,7 +314,7 @@ def refresh_all(spark: SparkSession, lake: Lake, db: Database, as_of: dt.date |
     jobs; gold is served from the refreshed silver tables and registered as
     ``gold_claims_with_fraud_score``.
     """
-    create_namespaces(spark, lake)
+    declare_lake(spark, lake)
     jobs = [
         lambda: refresh_claims_batch(spark, lake, ingest_ts, audit_ts),
         lambda: refresh_claim_events(spark, lake, ingest_ts, audit_ts),
@@ -314,6 +326,20 @@ def refresh_all(spark: SparkSession, lake: Lake, db: Database, as_of: dt.date |
         for future in [pool.submit(j) for j in jobs]:
             future.result()
     register_lake(spark, lake)
+    serve_masked_members(spark, lake)
     scored = gold_claims_with_fraud_score(spark, lake)
-    scored.createOrReplaceTempView("gold_claims_with_fraud_score")
+    register_views({"gold_claims_with_fraud_score": scored})
     return scored
+
+
+def run_on_schedule(refresh: Callable[[], object], interval_seconds: float = 60.0,
+                    runs: int | None = None) -> None:
+    """Run ``refresh`` every ``interval_seconds``; a run that overlaps the next
+    tick delays it (the tick is queued, never run concurrently or skipped)."""
+    done = 0
+    next_start = time.monotonic()
+    while runs is None or done < runs:
+        time.sleep(max(0.0, next_start - time.monotonic()))
+        refresh()
+        done += 1
+        next_start += interval_seconds

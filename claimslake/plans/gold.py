@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimslake.functions.parsing import month_start
-from claimslake.functions.privacy import mask_dob, mask_email
+from claimslake.functions.privacy import mask_dob, mask_email, register_mask_functions
 from claimslake.functions.scoring import fraud_flag, fraud_score
 from claimslake.operators.shaping import bounded_broadcast
 from claimslake.plans.claim_events import SILVER_CLAIM_EVENTS_SQL
@@ -35,8 +35,9 @@ ENRICHED_COLUMNS = ["claim_id", "claim_date", "amount", "status", "member_id", "
                     "icd10_code_descriptions"]
 FEED_BATCH = "batch"
 FEED_EVENTS = "events"
-# Largest code list that is still broadcast to every task.
-MAX_BROADCAST_CODES = 2_000_000
+# Largest code list that is still broadcast to every task (ICD-10 has about
+# 70,000 codes; a million short rows stay well under a hundred megabytes).
+MAX_BROADCAST_CODES = 1_000_000
 
 
 def unify_claims(batch: DataFrame, events: DataFrame) -> DataFrame:
@@ -226,6 +227,25 @@ def masked_members(members: DataFrame, privileged: bool | Column = False) -> Dat
                                 "dob": mask_dob("dob", privileged)})
 
 
+def serve_masked_members(members: DataFrame, view: str = "masked_members",
+                         privileged: bool = False) -> DataFrame:
+    """Register the SQL masks and serve ``members`` through them as ``view``.
+
+    SQL readers query the view; the masks are the same expressions as
+    :func:`masked_members`.
+    """
+    spark = members.sparkSession
+    register_mask_functions(spark)
+    members.createOrReplaceTempView(f"{view}_source")
+    flag = "true" if privileged else "false"
+    spark.sql(f"""
+        CREATE OR REPLACE TEMP VIEW {view} AS
+        SELECT member_id, name, mask_dob(dob, {flag}) AS dob, gender, region, plan_type,
+               effective_date, mask_email(email, {flag}) AS email, is_active, last_updated, _ingest_ts
+        FROM {view}_source""")
+    return spark.table(view)
+
+
 # ---- DuckDB reference SQL over the raw feed tables -------------------------
 
 # Both silver claim tables stacked.

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold", "ops")
 _SNAPSHOT = "snapshot="
@@ -137,3 +138,45 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"REFRESH TABLE {name}")
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
+
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Full scan of a catalog table or view, for instance ``bronze.providers``."""
+    return spark.table(name)
+
+
+def append_table(df: DataFrame, path: str) -> None:
+    """Append rows to an append-only Parquet table (a bronze snapshot)."""
+    df.write.mode("append").parquet(path)
+
+
+def write_quarantine(rejected: DataFrame, table: str, audit_ts: Column, batch_id: int | None = None) -> None:
+    """Store rejected rows with their ``errors`` and the audit time.
+
+    With ``batch_id`` the rows go to that batch's folder (a replay replaces
+    them); without it they replace the whole quarantine as a new snapshot.
+    """
+    stamped = rejected.withColumn("audit_ts", audit_ts)
+    if batch_id is None:
+        publish_snapshot(stamped, table)
+    else:
+        write_batch_partition(stamped, table, batch_id)
+
+
+def create_tables(spark: SparkSession, lake: Lake, bronze_schemas: dict[str, StructType]) -> None:
+    """Idempotently declare the layers and the typed bronze tables.
+
+    Each bronze table is a Parquet table at its lake path; declaring it
+    again, also from a later session, changes nothing.
+    """
+    create_namespaces(spark, lake)
+    for feed, schema in bronze_schemas.items():
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS bronze.{feed} ({cols}) USING parquet "
+                  f"LOCATION '{lake.bronze(feed)}'")
+
+
+def register_views(frames: dict[str, DataFrame]) -> None:
+    """Name DataFrames (staging results, gold queries) for SQL users."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)

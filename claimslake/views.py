@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimslake.operators.rules import ERRORS, split_valid
+from claimslake.operators.rules import split_valid
 from claimslake.plans import claim_events as ce
 from claimslake.plans import claims_batch as cb
 from claimslake.plans import diagnosis as dg
@@ -263,8 +263,9 @@ def provider_status_pivot_weighted(spark: SparkSession, tables_dir: str) -> Data
 
 def masked_members(spark: SparkSession, tables_dir: str, privileged: bool = False,
                    run: dt.datetime | None = None) -> DataFrame:
-    """Silver members with email and birth date masked for ordinary readers."""
-    return gold.masked_members(silver_members(spark, tables_dir, run), privileged)
+    """Silver members with email and birth date masked for ordinary readers,
+    served as the SQL view ``masked_members`` over the registered masks."""
+    return gold.serve_masked_members(silver_members(spark, tables_dir, run), "masked_members", privileged)
 
 
 # ---- reports ---------------------------------------------------------------

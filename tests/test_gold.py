@@ -97,3 +97,15 @@ def test_masked_members_view(spark):
     r = gold.masked_members(m).first()
     assert (r["email"], r["dob"]) == ("a*****@example.org", dt.date(1984, 1, 1))
     assert gold.masked_members(m, privileged=True).first()["email"] == "ann@example.org"
+
+
+def test_masked_view_agrees_with_column_masks(spark):
+    m = spark.createDataFrame(
+        [("M1", "N", dt.date(1984, 7, 19), "F", "R", "P", dt.date(2020, 1, 1), "ann@example.org", True,
+          dt.datetime(2025, 1, 1), dt.datetime(2025, 9, 1)),
+         ("M2", "N", None, "M", "R", "P", dt.date(2020, 1, 1), "ann", None, None, dt.datetime(2025, 9, 1))],
+        "member_id string, name string, dob date, gender string, region string, plan_type string, "
+        "effective_date date, email string, is_active boolean, last_updated timestamp, _ingest_ts timestamp")
+    view = gold.serve_masked_members(m, "masked_members_test")
+    assert sorted(view.collect()) == sorted(gold.masked_members(m).select(*view.columns).collect())
+    assert spark.sql("SELECT email FROM masked_members_test WHERE member_id = 'M2'").first()[0] == "a*****"

@@ -82,12 +82,10 @@ def test_claim_batches_quarantine_once_and_keep_newest(spark, scratch):
 
 
 def test_events_refuse_null_keys_in_silver(spark, scratch):
-    from pyspark.sql import functions as F
     from claimslake.operators.rules import require_not_null
     df = spark.createDataFrame([("C1", None, "P1")], "claim_id string, member_id string, provider_id string")
     with pytest.raises(Exception, match="NULL member_id"):
         require_not_null(df, ["claim_id", "member_id"], "silver claims_stream").write.parquet(f"{scratch}/x")
-    assert F is not None
 
 
 def test_replayed_batch_counts_once_in_summary(spark, scratch):
