@@ -38,8 +38,8 @@ from claimslake.plans import providers as pv
 from claimslake.sources.files import file_lineage, ingest_csv, ingest_json_lines
 from claimslake.sources.jdbc import read_jdbc, suffix_predicates, write_jdbc
 from claimslake.sources.tables import (
-    Lake, append_table, create_tables, current_snapshot, publish_snapshot, read_batches, read_bronze,
-    read_snapshot, register_table, register_views, write_quarantine)
+    BUCKET, Lake, append_table, create_tables, current_snapshot, publish_buckets, publish_snapshot,
+    read_batches, read_bronze, read_snapshot, register_table, register_views, write_quarantine)
 from claimslake.streaming.drain import drain_batches, drain_to_bronze
 from claimslake.streaming.incremental import ClaimFeed, apply_batch, folded_summary
 
@@ -175,7 +175,8 @@ def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.da
     if read_snapshot(spark, lake.silver(feed)) is None:
         # no claim has arrived yet: publish an empty table of the silver shape
         empty = spark.createDataFrame([], BRONZE_SCHEMAS[feed])
-        publish_snapshot(spec.latest(spec.typed(empty)).select(*spec.columns), lake.silver(feed))
+        rows = spec.latest(spec.typed(empty)).select(*spec.columns)
+        publish_buckets(rows.withColumn(BUCKET, F.lit(0)), lake.silver(feed))
 
 
 def refresh_claims_batch(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime | None = None,
@@ -296,14 +297,20 @@ def serve_masked_members(spark: SparkSession, lake: Lake, view: str = "masked_me
 
 
 def register_lake(spark: SparkSession, lake: Lake) -> None:
-    """Point the catalog tables at the current data of every layer."""
+    """Point the catalog at the current data of every layer.
+
+    Bronze tables and the replaced dimension snapshots become catalog
+    tables; the bucketed claim tables, whose buckets live in several
+    version folders, become temporary views ``silver_<feed>``.
+    """
     for feed in (CLAIMS_BATCH, CLAIMS_STREAM, PROVIDERS, DIAGNOSIS, MEMBERS):
         if read_bronze(spark, lake.bronze(feed)) is not None:
             register_table(spark, f"bronze.{feed}", lake.bronze(feed))
-    for feed in (CLAIMS_BATCH, CLAIMS_STREAM, PROVIDERS, DIAGNOSIS, MEMBERS):
+    for feed in (PROVIDERS, DIAGNOSIS, MEMBERS):
         path = current_snapshot(spark, lake.silver(feed))
         if path:
             register_table(spark, f"silver.{feed}", path)
+    register_views({f"silver_{feed}": _silver(spark, lake, feed) for feed in (CLAIMS_BATCH, CLAIMS_STREAM)})
 
 
 def refresh_all(spark: SparkSession, lake: Lake, db: Database, as_of: dt.date | None = None,

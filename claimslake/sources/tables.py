@@ -2,11 +2,13 @@
 
 Bronze tables are append-only Parquet folders written by stream sinks
 (their commit log makes every micro-batch land exactly once).  Silver and
-quarantine tables that are replaced or upserted are kept as numbered
-snapshots: a new snapshot is written next to the current one and becomes
-current when complete, because a Parquet folder cannot be overwritten while
-it is read.  Per-batch quarantine rows go to one folder per batch id, which
-a replayed batch overwrites instead of duplicating.
+quarantine tables that are replaced are kept as numbered snapshots: a new
+snapshot is written next to the current one and becomes current when
+complete, because a Parquet folder cannot be overwritten while it is read.
+Upserted silver tables are split into key-hash buckets, each versioned on
+its own, so a batch rewrites only the buckets its keys fall in.
+Per-batch quarantine rows go to one folder per batch id, which a replayed
+batch overwrites instead of duplicating.
 """
 
 from __future__ import annotations
@@ -14,10 +16,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold", "ops")
 _SNAPSHOT = "snapshot="
+_VERSION = "v="
+BUCKET = "bucket"
 # Landing folder of each file feed, relative to the lake root.
 LANDING_DIRS = {
     "claims_batch": "landing/claims/batch",
@@ -82,12 +87,63 @@ def current_snapshot(spark: SparkSession, table: str) -> str | None:
     return f"{table}/{_SNAPSHOT}{snaps[-1]:08d}" if snaps else None
 
 
-def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current snapshot of ``table``, or None before the first write."""
+def read_snapshot(spark: SparkSession, table: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The current contents of ``table``, or None before the first write.
+
+    For a bucketed table, ``buckets`` restricts the read to those buckets
+    (None reads all of them).
+    """
+    versions = bucket_versions(spark, table)
+    if versions:
+        wanted = versions if buckets is None else {b: versions[b] for b in buckets if b in versions}
+        if not wanted:
+            return spark.read.parquet(next(iter(versions.values()))).limit(0)
+        return spark.read.parquet(*wanted.values())
     path = current_snapshot(spark, table)
     return spark.read.parquet(path) if path else None
 
 
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The key-hash bucket of a key, from 0 to ``buckets - 1``."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def bucket_versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """Bucket number to the folder of its newest complete version."""
+    fs, p, jvm = _fs(spark, table)
+    if not fs.exists(p):
+        return {}
+    Path = jvm.org.apache.hadoop.fs.Path
+    versions = [st.getPath() for st in fs.listStatus(p)
+                if st.getPath().getName().startswith(_VERSION) and fs.exists(Path(st.getPath(), "_SUCCESS"))]
+    current: dict[int, str] = {}
+    for version in sorted(versions, key=lambda v: int(v.getName()[len(_VERSION):])):
+        for st in fs.listStatus(version):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{BUCKET}="):
+                current[int(name[len(BUCKET) + 1:])] = st.getPath().toString()
+    return current
+
+
+def publish_buckets(df: DataFrame, table: str) -> str:
+    """Write the rows of ``df`` (with a ``bucket`` column) as the next version
+    of each bucket they fall in; other buckets keep their current version.
+
+    A version becomes visible only when complete, so a failed write leaves
+    every bucket as it was.
+    """
+    spark = df.sparkSession
+    fs, p, jvm = _fs(spark, table)
+    numbers = [int(st.getPath().getName()[len(_VERSION):]) for st in fs.listStatus(p)
+               if st.getPath().getName().startswith(_VERSION)] if fs.exists(p) else []
+    path = f"{table}/{_VERSION}{(max(numbers) + 1 if numbers else 1):08d}"
+    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    if not [st for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)) if st.isDirectory()]:
+        # nothing to write: keep the shape so that readers find the columns
+        df.drop(BUCKET).write.mode("overwrite").parquet(f"{path}/{BUCKET}=0")
+    return path
+
+
 def publish_snapshot(df: DataFrame, table: str) -> str:
     """Write ``df`` as the next snapshot of ``table`` and return its path.
 

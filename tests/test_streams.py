@@ -110,3 +110,28 @@ def test_replayed_batch_counts_once_in_summary(spark, scratch):
            folded_summary(read_batches(spark, deltas)).collect()}
     assert got == {("PAID", 1, "5.00"), ("REJECTED", 1, "30.00")}
     assert read_snapshot(spark, lake.silver(jobs.CLAIMS_BATCH)).count() == 2
+
+
+def test_batch_rewrites_only_touched_buckets(spark, scratch):
+    from claimslake.sources.tables import bucket_versions
+    from claimslake.streaming.incremental import apply_batch
+    lake = Lake(scratch)
+    spec = jobs.CLAIM_FEEDS[jobs.CLAIMS_BATCH]
+    cols = cb.BRONZE_COLUMNS[:-2]
+
+    def batch(ids, ts):
+        rows = [dict(zip(cols, [i, "M1", "P1", "2025-01-02", "2025-01-01", "1.00", "PAID", "A10", "1",
+                                "PRO", "WEB", None, ts]), _source_file="f", _ingest_ts=dt.datetime(2025, 1, 1))
+                for i in ids]
+        return spark.createDataFrame(rows, jobs.BRONZE_SCHEMAS[jobs.CLAIMS_BATCH])
+
+    silver, quarantine = lake.silver(jobs.CLAIMS_BATCH), lake.quarantine(jobs.CLAIMS_BATCH)
+    apply_batch(spec, batch([f"C{i}" for i in range(200)], "2025-01-01 00:00:00"), silver, quarantine, 0)
+    before = bucket_versions(spark, silver)
+    assert len(before) == 16
+    apply_batch(spec, batch(["C7"], "2025-02-01 00:00:00"), silver, quarantine, 1)
+    after = bucket_versions(spark, silver)
+    changed = [b for b in after if after[b] != before[b]]
+    assert len(changed) == 1
+    rows = {r["claim_id"]: r for r in read_snapshot(spark, silver).collect()}
+    assert len(rows) == 200 and rows["C7"]["ingest_timestamp"] == dt.datetime(2025, 2, 1)
