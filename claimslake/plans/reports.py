@@ -536,3 +536,38 @@ LATE_ARRIVALS_SQL = " UNION ALL ".join([
     _late_sql("claims_batch", NORMALIZE_CLAIMS_BATCH_SQL, "ingest_timestamp"),
     _late_sql("claim_events", PARSE_CLAIM_EVENTS_SQL, "event_timestamp"),
 ])
+
+
+def claims_by_region_month(unified: DataFrame, members: DataFrame) -> DataFrame:
+    """Claims and amount per member region and claim month.
+
+    Claims are counted per raw member id and month first, then matched to
+    the member dimension; unknown members form the NULL region.
+    """
+    pre = unified.groupBy("member_id", month_start("claim_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+    m = _match(pre, members, "member_id", [F.col("region").alias("member_region")])
+    return m.groupBy("member_region", "month_start").agg(
+        F.sum("n").alias("claim_count"), _sum28("s").alias("total_amount"))
+
+
+def claim_status_by_feed(unified: DataFrame) -> DataFrame:
+    """Claims, amount and high-risk share per feed and status."""
+    return unified.groupBy("feed", "status").agg(
+        F.count(F.lit(1)).alias("claim_count"), _sum28("amount").alias("total_amount"),
+        F.count_if(fraud_flag("amount", "status") == FLAG_HIGH).alias("high_risk_count"))
+
+
+# Claims per member region and month.
+CLAIMS_BY_REGION_MONTH_SQL = f"""
+SELECT member_region, date_trunc('month', claim_date)::TIMESTAMP AS month_start, count(*)::BIGINT AS claim_count,
+       sum(amount)::DECIMAL(28,2) AS total_amount
+FROM ({CLAIMS_ENRICHED_SQL}) e GROUP BY 1, 2
+"""
+
+# Claims per feed and status.
+CLAIM_STATUS_BY_FEED_SQL = f"""
+SELECT feed, status, count(*)::BIGINT AS claim_count, sum(amount)::DECIMAL(28,2) AS total_amount,
+       (count(*) FILTER (WHERE amount > 5000 OR status = 'REJECTED'))::BIGINT AS high_risk_count
+FROM ({UNIFY_CLAIMS_SQL}) u GROUP BY feed, status
+"""

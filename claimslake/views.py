@@ -406,3 +406,13 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
         rp.FEED_CLAIMS_BATCH: (normalize_claims_batch(spark, tables_dir), "ingest_timestamp"),
         rp.FEED_CLAIM_EVENTS: (parse_claim_events(spark, tables_dir), "event_timestamp"),
     })
+
+
+def claims_by_region_month(spark: SparkSession, tables_dir: str, run: dt.datetime | None = None) -> DataFrame:
+    """Claims and amount per member region and month."""
+    return rp.claims_by_region_month(unify_claims(spark, tables_dir), silver_members(spark, tables_dir, run))
+
+
+def claim_status_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims, amount and high-risk claims per feed and status."""
+    return rp.claim_status_by_feed(unify_claims(spark, tables_dir))

@@ -57,6 +57,8 @@ CASES = {
     "feed_quality_scorecard": reports.FEED_QUALITY_SCORECARD_SQL,
     "file_lineage_summary": reports.FILE_LINEAGE_SUMMARY_SQL,
     "late_arrivals": reports.LATE_ARRIVALS_SQL,
+    "claims_by_region_month": reports.CLAIMS_BY_REGION_MONTH_SQL,
+    "claim_status_by_feed": reports.CLAIM_STATUS_BY_FEED_SQL,
 }
 
 
