@@ -135,3 +135,31 @@ def test_batch_rewrites_only_touched_buckets(spark, scratch):
     assert len(changed) == 1
     rows = {r["claim_id"]: r for r in read_snapshot(spark, silver).collect()}
     assert len(rows) == 200 and rows["C7"]["ingest_timestamp"] == dt.datetime(2025, 2, 1)
+
+
+def test_failed_batch_is_replayed_exactly_once(spark, scratch, monkeypatch):
+    from claimslake.streaming import incremental
+    from claimslake.streaming.incremental import folded_summary
+    lake = Lake(scratch)
+    land = lake.landing(jobs.CLAIMS_BATCH)
+    _write(f"{land}/f1.csv", [HEADER, _row("C1"), _row("C2", amount="n/a"), _row("C3", amount="99.00")])
+    jobs.claims_csv_to_bronze(spark, lake)
+    real = incremental.publish_buckets
+    calls = {"n": 0}
+
+    def failing_once(df, table):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("executor lost while writing silver")
+        return real(df, table)
+
+    monkeypatch.setattr(incremental, "publish_buckets", failing_once)
+    with pytest.raises(Exception):
+        jobs.apply_new_claims(spark, lake, jobs.CLAIMS_BATCH)
+    jobs.apply_new_claims(spark, lake, jobs.CLAIMS_BATCH)
+    assert calls["n"] == 2
+    silver = read_snapshot(spark, lake.silver(jobs.CLAIMS_BATCH))
+    assert sorted(r["claim_id"] for r in silver.collect()) == ["C1", "C3"]
+    assert read_batches(spark, lake.quarantine(jobs.CLAIMS_BATCH)).count() == 1
+    summary = folded_summary(read_batches(spark, jobs.summary_deltas_path(lake, jobs.CLAIMS_BATCH))).collect()
+    assert [(r["n"], str(r["s"])) for r in summary] == [(2, "109.00")]
