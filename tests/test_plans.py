@@ -3,10 +3,10 @@
 import pytest
 
 from claimslake import views
+from tests.test_views_oracle import CASES
 
-NAMES = ["claims_with_fraud_score", "provider_monthly_summary", "claims_by_diagnosis", "late_arrivals",
-         "duplicate_keys", "feed_quality_scorecard", "claim_amount_outliers", "distinct_members_per_provider_approx",
-         "provider_amount_quantiles_approx", "members_with_plan_changes", "file_lineage_summary"]
+NAMES = sorted(CASES) + ["distinct_members_per_provider_approx", "provider_amount_quantiles_approx",
+                         "distinct_diagnosis_codes"]
 
 
 def _plan(df) -> str:
