@@ -41,7 +41,7 @@ from claimslake.sources.tables import (
     BUCKET, Lake, append_table, create_tables, current_snapshot, publish_buckets, publish_snapshot,
     read_batches, read_bronze, read_snapshot, register_table, register_views, write_quarantine)
 from claimslake.streaming.drain import drain_batches, drain_to_bronze
-from claimslake.streaming.incremental import ClaimFeed, apply_batch, folded_summary
+from claimslake.streaming.incremental import DEFAULT_BUCKETS, ClaimFeed, apply_batch, folded_summary
 
 CLAIMS_BATCH = "claims_batch"
 CLAIMS_STREAM = "claims_stream"
@@ -176,7 +176,7 @@ def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.da
         # no claim has arrived yet: publish an empty table of the silver shape
         empty = spark.createDataFrame([], BRONZE_SCHEMAS[feed])
         rows = spec.latest(spec.typed(empty)).select(*spec.columns)
-        publish_buckets(rows.withColumn(BUCKET, F.lit(0)), lake.silver(feed))
+        publish_buckets(rows.withColumn(BUCKET, F.lit(0)), lake.silver(feed), DEFAULT_BUCKETS)
 
 
 def refresh_claims_batch(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime | None = None,

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 LAYERS = ("bronze", "silver", "gold", "ops")
 _SNAPSHOT = "snapshot="
 _VERSION = "v="
+_BUCKETS = "_buckets="
 BUCKET = "bucket"
 # Landing folder of each file feed, relative to the lake root.
 LANDING_DIRS = {
@@ -125,15 +126,34 @@ def bucket_versions(spark: SparkSession, table: str) -> dict[int, str]:
     return current
 
 
-def publish_buckets(df: DataFrame, table: str) -> str:
+def bucket_count(spark: SparkSession, table: str) -> int | None:
+    """The number of key-hash buckets ``table`` was created with, if any."""
+    fs, p, _ = _fs(spark, table)
+    if not fs.exists(p):
+        return None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(_BUCKETS):
+            return int(name[len(_BUCKETS):])
+    return None
+
+
+def publish_buckets(df: DataFrame, table: str, buckets: int) -> str:
     """Write the rows of ``df`` (with a ``bucket`` column) as the next version
     of each bucket they fall in; other buckets keep their current version.
 
-    A version becomes visible only when complete, so a failed write leaves
+    The table records its bucket count on the first write, and a write with
+    another count is refused, so a key never lives in two buckets.  A
+    version becomes visible only when complete, so a failed write leaves
     every bucket as it was.
     """
     spark = df.sparkSession
+    known = bucket_count(spark, table)
+    if known is not None and known != buckets:
+        raise ValueError(f"{table} has {known} buckets, not {buckets}")
     fs, p, jvm = _fs(spark, table)
+    if known is None:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{table}/{_BUCKETS}{buckets}"))
     numbers = [int(st.getPath().getName()[len(_VERSION):]) for st in fs.listStatus(p)
                if st.getPath().getName().startswith(_VERSION)] if fs.exists(p) else []
     path = f"{table}/{_VERSION}{(max(numbers) + 1 if numbers else 1):08d}"

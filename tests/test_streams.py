@@ -135,6 +135,10 @@ def test_batch_rewrites_only_touched_buckets(spark, scratch):
     assert len(changed) == 1
     rows = {r["claim_id"]: r for r in read_snapshot(spark, silver).collect()}
     assert len(rows) == 200 and rows["C7"]["ingest_timestamp"] == dt.datetime(2025, 2, 1)
+    # the table keeps its own bucket count whatever a later caller asks for
+    apply_batch(spec, batch(["C8"], "2025-03-01 00:00:00"), silver, quarantine, 2, buckets=64)
+    assert len(bucket_versions(spark, silver)) == 16
+    assert read_snapshot(spark, silver).count() == 200
 
 
 def test_failed_batch_is_replayed_exactly_once(spark, scratch, monkeypatch):
@@ -147,11 +151,11 @@ def test_failed_batch_is_replayed_exactly_once(spark, scratch, monkeypatch):
     real = incremental.publish_buckets
     calls = {"n": 0}
 
-    def failing_once(df, table):
+    def failing_once(df, table, buckets):
         calls["n"] += 1
         if calls["n"] == 1:
             raise RuntimeError("executor lost while writing silver")
-        return real(df, table)
+        return real(df, table, buckets)
 
     monkeypatch.setattr(incremental, "publish_buckets", failing_once)
     with pytest.raises(Exception):
