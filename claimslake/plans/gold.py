@@ -82,6 +82,15 @@ def describe_codes(lookup: DataFrame) -> DataFrame:
                           .alias("icd10_code_descriptions"))
 
 
+def attach_descriptions(claims: DataFrame, described: DataFrame) -> DataFrame:
+    """Claims with the per-claim-id code text of :func:`describe_codes`.
+
+    A left join on the claim id; :func:`claims_enriched` produces the same
+    text in its single pass without this join.
+    """
+    return claims.join(described, "claim_id", "left")
+
+
 def _member_dim(members: DataFrame) -> DataFrame:
     return members.select(F.col("member_id").alias("m_member_id"), F.col("name").alias("member_name"),
                           F.col("region").alias("member_region"), "plan_type")

@@ -109,3 +109,13 @@ def test_masked_view_agrees_with_column_masks(spark):
     view = gold.serve_masked_members(m, "masked_members_test")
     assert sorted(view.collect()) == sorted(gold.masked_members(m).select(*view.columns).collect())
     assert spark.sql("SELECT email FROM masked_members_test WHERE member_id = 'M2'").first()[0] == "a*****"
+
+
+def test_attach_descriptions_equals_the_single_pass(spark):
+    from collections import Counter
+    batch, events, members, providers, diagnosis = _tables(spark)
+    u = gold.unify_claims(batch, events)
+    described = gold.describe_codes(gold.lookup_diagnosis(u, diagnosis))
+    joined = gold.attach_descriptions(u, described).select("feed", "claim_id", "icd10_code_descriptions")
+    single = gold.claims_enriched(u, members, providers, diagnosis).select("claim_id", "icd10_code_descriptions")
+    assert Counter(tuple(r)[1:] for r in joined.collect()) == Counter(tuple(r) for r in single.collect())
