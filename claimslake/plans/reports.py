@@ -321,23 +321,27 @@ def late_arrivals(versions: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     ``versions`` maps a feed to (typed rows, version column).  The newest
     version per claim and landing time is aggregated first (hot claims are
     cut down on the map side), a running maximum over strictly earlier
-    landings is taken per claim, and the rows are compared with it.
+    landings is taken per claim, and only rows with a claim id and a
+    version (the only ones that can be late) are compared with it, so a
+    large group of rows without an id never meets a join.
     """
     parts = []
     for feed, (df, version) in versions.items():
         rows = df.select(F.col("_source_file").alias("source_file"),
-                         F.col("_ingest_ts").alias("landed_at"), "claim_id",
-                         F.col(version).alias("v"))
-        per_landing = rows.filter(F.col("claim_id").isNotNull() & F.col("v").isNotNull()).groupBy(
-            F.col("claim_id").alias("c"), F.col("landed_at").alias("l")).agg(F.max("v").alias("mv"))
+                         F.col("_ingest_ts").alias("landed_at"), "claim_id", F.col(version).alias("v"))
+        totals = rows.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("rows"))
+        known = rows.filter(F.col("claim_id").isNotNull() & F.col("v").isNotNull())
+        per_landing = known.groupBy(F.col("claim_id").alias("c"), F.col("landed_at").alias("l")).agg(
+            F.max("v").alias("mv"))
         w = Window.partitionBy("c").orderBy("l").rowsBetween(Window.unboundedPreceding, -1)
         earlier = per_landing.select("c", "l", F.max("mv").over(w).alias("earlier_max"))
-        j = rows.join(earlier, (F.col("claim_id") == F.col("c")) & (F.col("landed_at") == F.col("l")),
-                      "left")
-        late = F.coalesce(F.col("v") < F.col("earlier_max"), F.lit(False))
-        parts.append(j.groupBy("source_file", "landed_at").agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
-            .select(F.lit(feed).alias("feed"), "source_file", "landed_at", "rows", "late_rows"))
+        late = (known.join(earlier, (F.col("claim_id") == F.col("c")) & (F.col("landed_at") == F.col("l")))
+                .filter(F.col("v") < F.col("earlier_max"))
+                .groupBy(F.col("source_file").alias("f"), F.col("landed_at").alias("t"))
+                .agg(F.count(F.lit(1)).alias("late_rows")))
+        j = totals.join(late, (F.col("source_file") == F.col("f")) & (F.col("landed_at") == F.col("t")), "left")
+        parts.append(j.select(F.lit(feed).alias("feed"), "source_file", "landed_at", "rows",
+                              F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows")))
     return reduce(DataFrame.unionByName, parts)
 
 
