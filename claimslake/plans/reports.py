@@ -575,3 +575,37 @@ SELECT feed, status, count(*)::BIGINT AS claim_count, sum(amount)::DECIMAL(28,2)
        (count(*) FILTER (WHERE amount > 5000 OR status = 'REJECTED'))::BIGINT AS high_risk_count
 FROM ({UNIFY_CLAIMS_SQL}) u GROUP BY feed, status
 """
+
+
+def claim_lifecycle_paths(valid_events: DataFrame) -> DataFrame:
+    """How claims move through the event feed: first and final status.
+
+    Per claim, the status of its earliest and of its latest valid event;
+    among events with the same timestamp the first is the smallest status
+    and the final the largest (NULL lowest).  Struct minima and maxima
+    aggregate partially on the map side, so a claim with many events never
+    gathers in one task.  Events without a timestamp are left out.
+    """
+    timed = valid_events.filter(F.col("claim_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    per_claim = timed.groupBy("claim_id").agg(
+        F.min(F.struct("event_timestamp", "status")).alias("first"),
+        F.max(F.struct("event_timestamp", "status")).alias("last"),
+        F.count(F.lit(1)).alias("events"))
+    return per_claim.groupBy(F.col("first.status").alias("first_status"),
+                             F.col("last.status").alias("final_status")).agg(
+        F.count(F.lit(1)).alias("claim_count"), F.sum("events").alias("event_count"))
+
+
+# Claims per first and final event status.
+CLAIM_LIFECYCLE_PATHS_SQL = f"""
+WITH v AS (SELECT * FROM ({VALIDATE_CLAIM_EVENTS_SQL}) x
+           WHERE len(errors) = 0 AND claim_id IS NOT NULL AND event_timestamp IS NOT NULL),
+c AS (SELECT claim_id,
+        min({{'t': event_timestamp, 'k': status IS NOT NULL, 's': coalesce(status, '')}}) AS lo,
+        max({{'t': event_timestamp, 'k': status IS NOT NULL, 's': coalesce(status, '')}}) AS hi,
+        count(*) AS events
+      FROM v GROUP BY claim_id)
+SELECT CASE WHEN lo.k THEN lo.s END AS first_status, CASE WHEN hi.k THEN hi.s END AS final_status,
+       count(*)::BIGINT AS claim_count, sum(events)::BIGINT AS event_count
+FROM c GROUP BY 1, 2
+"""

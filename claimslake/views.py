@@ -416,3 +416,9 @@ def claims_by_region_month(spark: SparkSession, tables_dir: str, run: dt.datetim
 def claim_status_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims, amount and high-risk claims per feed and status."""
     return rp.claim_status_by_feed(unify_claims(spark, tables_dir))
+
+
+def claim_lifecycle_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims per first and final status of their valid events."""
+    valid, _ = split_valid(validate_claim_events(spark, tables_dir))
+    return rp.claim_lifecycle_paths(valid)

@@ -59,6 +59,7 @@ CASES = {
     "late_arrivals": reports.LATE_ARRIVALS_SQL,
     "claims_by_region_month": reports.CLAIMS_BY_REGION_MONTH_SQL,
     "claim_status_by_feed": reports.CLAIM_STATUS_BY_FEED_SQL,
+    "claim_lifecycle_paths": reports.CLAIM_LIFECYCLE_PATHS_SQL,
 }
 
 
