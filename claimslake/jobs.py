@@ -156,16 +156,22 @@ def summary_deltas_path(lake: Lake, feed: str) -> str:
     return f"{lake.root}/ops/provider_monthly_summary_deltas/{feed}"
 
 
-def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.datetime | None = None) -> None:
+def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.datetime | None = None,
+                     max_files_per_batch: int | None = None) -> None:
     """Quarantine and upsert the bronze rows added since the last batch.
 
     Each batch also records how it changes the monthly provider summary,
     so that :func:`provider_monthly_summary_incremental` never rescans
-    the claims.
+    the claims.  ``max_files_per_batch`` bounds a catch-up batch (a claim
+    whose versions then fall into different batches keeps the newest one,
+    ties going to the version applied first).
     """
     spec = CLAIM_FEEDS[feed]
     _ensure_dir(spark, lake.bronze(feed))
-    stream = spark.readStream.schema(BRONZE_SCHEMAS[feed]).parquet(lake.bronze(feed))
+    reader = spark.readStream.schema(BRONZE_SCHEMAS[feed])
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    stream = reader.parquet(lake.bronze(feed))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spec, batch, lake.silver(feed), lake.quarantine(feed), batch_id, audit_ts,

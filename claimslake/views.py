@@ -69,18 +69,33 @@ def run_time(spark: SparkSession, value: dt.datetime | None = None) -> RunTime:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One raw feed table of ``tables_dir``.
 
-    A table that arrives in fewer splits than the session has cores (one
-    small file with one row group) is spread round-robin first, so typing
-    and validation do not run in a single task; a table read from many
-    files is left as it is.
+    A small table held in fewer files than the session has cores (one
+    file is often one row group, read by one task) is spread round-robin
+    first, so typing and validation do not run in a single task; a large
+    table or one read from many files is left as it is.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    files = df.inputFiles()
+    if len(files) < cores and _total_bytes(spark, files) < cores * _SPLIT_BYTES:
         df = df.repartition(cores)
     return df
 
 
+# Below this many bytes per core a table counts as small (the default split size).
+_SPLIT_BYTES = 128 * 1024 * 1024
+
+
+def _total_bytes(spark: SparkSession, files: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def _ts(value: dt.datetime):
     return F.lit(value).cast("timestamp")
 

@@ -167,3 +167,17 @@ def test_failed_batch_is_replayed_exactly_once(spark, scratch, monkeypatch):
     assert read_batches(spark, lake.quarantine(jobs.CLAIMS_BATCH)).count() == 1
     summary = folded_summary(read_batches(spark, jobs.summary_deltas_path(lake, jobs.CLAIMS_BATCH))).collect()
     assert [(r["n"], str(r["s"])) for r in summary] == [(2, "109.00")]
+
+
+def test_backlog_in_bounded_batches_lands_every_file_once(spark, scratch):
+    from claimslake.sources.files import file_lineage, ingest_csv
+    from claimslake.streaming.drain import drain_to_bronze
+    lake = Lake(scratch)
+    land = lake.landing(jobs.CLAIMS_BATCH)
+    for i in range(5):
+        _write(f"{land}/f{i}.csv", [HEADER, _row(f"C{i}"), _row(f"D{i}")])
+    raw = ingest_csv(spark, land, cb.SOURCE_FIELDS, max_files_per_batch=2).select("*", "_metadata")
+    drain_to_bronze(file_lineage(raw, lake.root).drop("_metadata"), f"{scratch}/bronze", f"{scratch}/ckpt")
+    bronze = spark.read.parquet(f"{scratch}/bronze")
+    assert bronze.count() == 10 and bronze.select("_source_file").distinct().count() == 5
+    assert len([f for f in os.listdir(f"{scratch}/ckpt/commits") if not f.startswith(".")]) == 3
