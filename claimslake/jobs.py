@@ -135,6 +135,23 @@ def members_to_database(members: DataFrame, db: Database) -> None:
     write_jdbc(members, db.url, db.table, db.properties)
 
 
+# Types of the member master file: every field text except the 0/1 flag.
+MEMBER_FILE_SCHEMA = T.StructType([T.StructField(f, T.LongType() if f == "IsActive" else T.StringType())
+                                   for f in mb.SOURCE_FIELDS])
+
+
+def member_file_to_database(spark: SparkSession, path: str, db: Database) -> None:
+    """Load a headed member master CSV file into the database table, replacing it.
+
+    Text is loaded as it is (no trimming, no date parsing); a malformed row
+    fails the load.
+    """
+    members = (spark.read.schema(MEMBER_FILE_SCHEMA)
+               .options(header="true", enforceSchema="false", mode="FAILFAST", quote='"', escape='"')
+               .csv(path))
+    members_to_database(members, db)
+
+
 def members_database_to_bronze(spark: SparkSession, lake: Lake, db: Database,
                                ingest_ts: dt.datetime | None = None) -> DataFrame:
     """Append a full, typed snapshot of the member master to bronze.
