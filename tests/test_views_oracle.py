@@ -74,3 +74,15 @@ def test_view_matches_reference_sql(spark, data_dir, name):
 def test_view_matches_reference_sql_larger(spark, data_dir, name):
     folder = f"{data_dir}/sf0.01"
     assert compare(getattr(views, name)(spark, folder), folder, CASES[name]) == []
+
+
+@pytest.mark.parametrize("name", ["normalize_claims_batch", "parse_claim_events", "validate_members",
+                                  "provider_monthly_summary", "late_arrivals"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.001"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert compare(getattr(views, name)(spark, folder), folder, CASES[name]) == []
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
