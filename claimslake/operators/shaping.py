@@ -25,6 +25,18 @@ def add_lineage(df: DataFrame, ingest_ts: Column | None = None,
     return df.withColumns(cols)
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a one-row-per-row generator that filters cannot pass.
+
+    Catalyst pushes a filter on derived columns below the projection that
+    derives them and inlines the expressions, so costly typing (patterns,
+    casts, JSON parsing) runs once for the filter and again for the output.
+    Routing the rows through ``inline`` keeps such filters above, and every
+    expression is evaluated once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
 

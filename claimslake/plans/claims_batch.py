@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimslake.functions.parsing import parse_amount, parse_iso_date, parse_utc_timestamp, split_codes
 from claimslake.operators.rules import Rule, apply_rules, split_valid
+from claimslake.operators.shaping import evaluate_once
 from claimslake.operators.versioning import ascending_columns, latest_per_key
 
 # Source header names, in file order, and their snake_case names.
@@ -44,7 +45,7 @@ def type_claims_batch(bronze: DataFrame) -> DataFrame:
     upper-cased but not trimmed; ICD-10 codes are upper-cased before the
     split, CPT codes are not.
     """
-    return bronze.select(
+    return evaluate_once(bronze.select(
         "claim_id", "member_id", "provider_id",
         parse_iso_date("claim_date").alias("claim_date"),
         parse_iso_date("service_date").alias("service_date"),
@@ -55,7 +56,7 @@ def type_claims_batch(bronze: DataFrame) -> DataFrame:
         "claim_type", "submission_channel", "notes",
         parse_utc_timestamp("ingest_timestamp").alias("ingest_timestamp"),
         "_source_file", "_ingest_ts",
-    )
+    ))
 
 
 def normalize_claims_batch(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from claimslake.functions.parsing import (
     date_of_utc_timestamp, parse_iso_date, parse_utc_timestamp, utc_midnight)
 from claimslake.functions.privacy import mask_dob, mask_email
 from claimslake.operators.rules import Rule, apply_rules, split_valid
+from claimslake.operators.shaping import evaluate_once
 from claimslake.operators.versioning import ascending_columns, latest_per_key
 
 SOURCE_FIELDS = ["MemberID", "Name", "DOB", "Gender", "Region", "PlanType", "EffectiveDate",
@@ -62,7 +63,7 @@ def bronze_from_source(source: DataFrame, ingest_ts: dt.datetime | Column | None
 
 def clean_members(bronze: DataFrame) -> DataFrame:
     """Trim text, upper-case gender, lower-case email, dates as dates."""
-    return bronze.select(
+    return evaluate_once(bronze.select(
         F.trim("member_id").alias("member_id"),
         F.trim("name").alias("name"),
         date_of_utc_timestamp("dob").alias("dob"),
@@ -72,7 +73,7 @@ def clean_members(bronze: DataFrame) -> DataFrame:
         date_of_utc_timestamp("effective_date").alias("effective_date"),
         F.lower(F.trim("email")).alias("email"),
         "is_active", "last_updated", "_ingest_ts",
-    )
+    ))
 
 
 def normalize_members(source: DataFrame, ingest_ts: dt.datetime | Column | None = None) -> DataFrame:
