@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from claimslake.functions.parsing import parse_amount, parse_iso_date, parse_utc_timestamp, split_codes
 from claimslake.operators.rules import apply_rules, split_valid
+from claimslake.operators.shaping import evaluate_once
 from claimslake.operators.versioning import ascending_columns, latest_per_key
 from claimslake.plans.claims_batch import claim_rules
 
@@ -51,7 +52,7 @@ def parse_claim_events(bronze: DataFrame) -> DataFrame:
     def field(name: str):
         return F.when(ok, F.col(f"j.{name}"))
 
-    return j.select(
+    return evaluate_once(j.select(
         field("ClaimID").alias("claim_id"),
         field("MemberID").alias("member_id"),
         field("ProviderID").alias("provider_id"),
@@ -62,7 +63,7 @@ def parse_claim_events(bronze: DataFrame) -> DataFrame:
         split_codes(field("CPTCodes")).alias("cpt_codes"),
         parse_utc_timestamp(field("EventTimestamp"), fraction=True).alias("event_timestamp"),
         "_source_file", "_ingest_ts",
-    )
+    ))
 
 
 def parse_claim_events_source(raw: DataFrame) -> DataFrame:
