@@ -27,3 +27,13 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "Notes" in plan  # silver keeps notes for its tie-break, so it is read
     summary = _plan(views.provider_monthly_summary(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in summary
+
+
+@pytest.mark.parametrize("name,needle", [("silver_claims_batch", "RLIKE(ClaimDate"),
+                                         ("silver_claim_events", "from_json("),
+                                         ("silver_members", "RLIKE(DOB")])
+def test_typing_is_not_repeated_in_filters(spark, data_dir, name, needle):
+    plan = _plan(getattr(views, name)(spark, f"{data_dir}/sf0.001"))
+    assert needle in plan
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert filters and not [line for line in filters if needle in line], plan
