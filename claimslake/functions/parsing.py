@@ -70,16 +70,12 @@ def split_codes(text: Column | str, upper: bool = False) -> Column:
 
 def utc_midnight(date: Column | str) -> Column:
     """Midnight UTC of a date, as a timestamp; NULL stays NULL."""
-    d = _col(date)
-    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d),
-                            F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return F.timestamp_seconds(F.unix_date(_col(date)).cast("bigint") * F.lit(86_400))
 
 
 def month_start(date: Column | str) -> Column:
     """Midnight UTC on the first day of the date's month, as a timestamp."""
-    d = _col(date)
-    return F.make_timestamp(F.year(d), F.month(d), F.lit(1),
-                            F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return utc_midnight(F.trunc(_col(date), "month"))
 
 
 def date_of_utc_timestamp(ts: Column | str) -> Column:
