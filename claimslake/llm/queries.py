@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimslake.llm import (best_fit_packing, compression_bands, hilbert_neighbors, mixture_quotas,
-                            output_code_language, signature_tree_join, toxic_terms)
+                            output_code_language, run_length_dedup, signature_tree_join, toxic_terms)
 from claimslake.llm.text import remainder
 
 
@@ -61,3 +61,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies: 85 % of the four-word shingles in common."""
     return signature_tree_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is part of a passage of 400 bytes or more that occurs again."""
+    return run_length_dedup.cut_repeats(_table(spark, tables_dir, "documents")).drop("kept_text")
