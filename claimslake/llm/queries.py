@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimslake.llm import (best_fit_packing, compression_bands, hilbert_neighbors, mixture_quotas,
-                            output_code_language, run_length_dedup, signature_tree_join, toxic_terms)
+from claimslake.llm import (backoff_automaton, best_fit_packing, compression_bands, hilbert_neighbors,
+                            kneser_ney_filter, mixture_quotas, output_code_language, run_length_dedup,
+                            signature_tree_join, toxic_terms)
 from claimslake.llm.text import remainder
 
 
@@ -65,4 +66,15 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is part of a passage of 400 bytes or more that occurs again."""
-    return run_length_dedup.cut_repeats(_table(spark, tables_dir, "documents")).drop("kept_text")
+    return run_length_dedup.measure_repeats(_table(spark, tables_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document; a fifth of the ids is held out of training."""
+    held_out = _held_out(5)
+    return backoff_automaton.score_texts(_table(spark, tables_dir, "documents"), ~held_out).withColumn("held_out", held_out)
+
+
+def trusted_style(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether its language's limit keeps it."""
+    return kneser_ney_filter.classify_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

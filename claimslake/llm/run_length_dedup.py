@@ -214,36 +214,65 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .groupBy("row_key").agg(F.collect_set(F.struct((F.col("start") + F.col("hit.at")).alias("at"), F.col("hit.span").alias("span"))).alias("spans"))
 
 
+def _keep(raw: bytes, spans: pa.ListScalar) -> tuple[bytes, int]:
+    """``raw`` without its spans, and the number of separate runs that went."""
+    if not spans.is_valid:
+        return raw, 0
+    change = np.zeros(len(raw) + 1, dtype=np.int32)
+    at, span = (spans.values.field(i).to_numpy() for i in (0, 1))
+    np.add.at(change, at, 1)
+    np.add.at(change, at + span, -1)
+    gone = np.cumsum(change[:-1]) > 0
+    return np.frombuffer(raw, np.uint8)[~gone].tobytes(), len(_spans(gone)[0])
+
+
+def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with the spans to cut as last column."""
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    spans = repeated_spans(keyed.select(F.col("_row_key").alias("row_key"), "text"), length)
+    return keyed.join(spans.withColumnsRenamed({"row_key": "_row_key", "spans": "_spans"}), "_row_key", "left").drop("_row_key")
+
+
+def measure_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """What cutting repeated strings does to each row of ``docs`` (``doc_id``, ``text``).
+
+    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
+    and ``kept_sha256`` of the remaining bytes.  All copies of a repeated string
+    count, the first included.  Null texts count as empty; texts shorter than
+    ``length`` bytes stay whole.  Other columns are ignored.
+    """
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[tuple] = []
+            for text, spans in zip(batch.column(1), batch.column(2)):
+                raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+                kept, runs = _keep(raw, spans)
+                out.append((len(raw), len(raw) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
+            numbers = list(zip(*out)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in numbers[:3]), pa.array(numbers[3], pa.string())],
+                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    return _with_spans(docs.select("doc_id", "text"), length).mapInArrow(
+        measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) without repeated strings, one row per row.
+    """``docs`` with repeated strings cut out of ``text``; all columns stay.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs),
-    ``kept_sha256`` of the remaining bytes and ``kept_text``.  A cut within a
-    character drops the rest of that character from ``kept_text``.  All copies
-    of a repeated string go, the first included.  Null texts count as empty;
-    texts shorter than ``length`` bytes stay whole.
+    A cut within a character drops the rest of that character.  Texts of which
+    nothing but white space is left go; null and empty texts stay as they are.
     """
+    at = docs.columns.index("text")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, spans in zip(batch.column(1), batch.column(2)):
-                raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-                size, runs = len(raw), 0
-                if spans.is_valid:
-                    change = np.zeros(size + 1, dtype=np.int32)
-                    at, span = (spans.values.field(i).to_numpy() for i in (0, 1))
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + span, -1)
-                    gone = np.cumsum(change[:-1]) > 0
-                    runs = len(_spans(gone)[0])
-                    raw = np.frombuffer(raw, np.uint8)[~gone].tobytes()
-                out.append((size, size - len(raw), runs, hashlib.sha256(raw).hexdigest(), raw.decode("utf-8", "ignore")))
-            columns = list(zip(*out)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]),
-                                              *(pa.array(c, pa.string()) for c in columns[3:])],
-                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
-
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
-    spans = repeated_spans(rows.select("row_key", "text"), length)
-    return rows.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+            texts, keep = [], []
+            for text, spans in zip(batch.column(at), batch.column(batch.num_columns - 1)):
+                kept = _keep(text.as_buffer().to_pybytes(), spans)[0].decode("utf-8", "ignore") if text.is_valid else None
+                texts.append(kept)
+                keep.append(not spans.is_valid or bool(kept.strip()))
+            columns = batch.columns[:-1]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=docs.columns).filter(pa.array(keep, pa.bool_()))
+
+    return _with_spans(docs, length).mapInArrow(cut, docs.schema)
