@@ -262,7 +262,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A cut within a character drops the rest of that character.  Texts of which
     nothing but white space is left go; null and empty texts stay as they are.
     """
-    at = docs.columns.index("text")
+    names = docs.columns
+    at = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,6 +274,6 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 keep.append(not spans.is_valid or bool(kept.strip()))
             columns = batch.columns[:-1]
             columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(keep, pa.bool_()))
 
     return _with_spans(docs, length).mapInArrow(cut, docs.schema)
