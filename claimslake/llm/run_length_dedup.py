@@ -29,7 +29,7 @@ LENGTH = 400
 ANCHOR = 48
 #: An anchor with more different segments is resolved by counting string hashes instead of one index.
 INDEXED_SEGMENTS = 20_000
-INDEX_BYTES = 1 << 21
+INDEX_BYTES = 1 << 18  # sorts run several times faster within a processor's cache
 
 _PLACE_BITS = np.uint64(28)
 _SEGMENTS = "row_key long, anchor long, segment long, start long, size long"
@@ -91,20 +91,31 @@ class RunLengthIndex:
     def _suffix_order(self, data: np.ndarray) -> np.ndarray:
         """Suffixes of the segments in order, equal ones by place; sorted by 7 bytes first, then twice as many each time."""
         n, place = len(data), np.arange(len(data))
-        rank = np.zeros(n, dtype=np.uint64)
-        for i in range(7):
-            inside = place + i < self.stop
-            rank = rank << np.uint64(8) | np.where(inside, data[np.minimum(place + i, n - 1)].astype(np.uint64) + np.uint64(1), np.uint64(0))
-        step = 7
+        left = self.stop - place
+
+        def ahead(values: np.ndarray, step: int) -> np.ndarray:
+            """One more than the value ``step`` places on, and 0 beyond the segment's end."""
+            out = np.zeros(n, dtype=np.uint64)
+            out[:n - step] = values[step:] + np.uint64(1)
+            out[left <= step] = 0
+            return out
+
+        letters = data.astype(np.uint64)
+        rank = ahead(letters, 0)
+        for i in range(1, 7):
+            rank = rank << np.uint64(8) | ahead(letters, i)
+        step, longest = 7, int(left.max(initial=0))
         while True:
-            order = np.argsort(rank, kind="stable")
-            new = np.concatenate([[False], rank[order[1:]] != rank[order[:-1]]])
+            order = np.argsort(rank)
+            ranked = rank[order]
+            new = np.concatenate([[False], ranked[1:] != ranked[:-1]])
             dense = np.empty(n, dtype=np.uint64)
-            dense[order] = np.cumsum(new).astype(np.uint64)
-            if new.sum() == n - 1 or step >= np.max(self.stop - place, initial=0):
+            dense[order] = np.cumsum(new, dtype=np.uint64)
+            if np.count_nonzero(new) == n - 1:
                 return order
-            after = np.where(place + step < self.stop, dense[np.minimum(place + step, n - 1)] + np.uint64(1), np.uint64(0))
-            rank = dense << np.uint64(32) | after
+            if step >= longest:
+                return np.argsort(dense << np.uint64(32) | place.astype(np.uint64))
+            rank = dense << np.uint64(32) | ahead(dense, step)
             step *= 2
 
     def _sample(self, place: np.ndarray, other: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
