@@ -6,8 +6,9 @@ similar sets together: a linked pair shares none of the keys with a chance
 below one in a billion, whatever else the corpus holds.  Links then come in
 two steps, both decided on the full sets:
 
-1.  Every set is compared with the smallest member of each of its key groups.
-    This joins large groups of near copies at a cost that grows with their size.
+1.  In each key group one member stands in the centre and is compared with all
+    others, then with one member of each component that is still apart.  This
+    joins large groups of near copies at a cost that grows with their size.
 2.  Where a key group still spans several components, its sets form a tree.  A
     node holds the OR of its sets' token bitmaps and their range of sizes, so
     two nodes are skipped when no pair below them can overlap enough.
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 from claimslake.llm.components import connected_components
 from claimslake.llm.text import BASE, LOWER, SpanHasher, mix, ngram_hashes, text_chunks, word_spans
 
-KEYS = 32
+KEYS = 24
+#: Rounds of comparing each component of a key group with one member of another, before trees take over.
+STAR_ROUNDS = 2
 HASHES_PER_KEY = 3
 BITMAP_BYTES = 128
 LEAF = 16
@@ -211,23 +214,28 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         F.any_value("keys").alias("keys"), F.any_value("bitmap").alias("bitmap"))
 
     keyed = nodes.select("node", "first_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("other"),
+    shared = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"),
                                       F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")) \
-        .where("centre <> other")
+        .where("a <> b")
     # Similar sets share many keys; groups with the same members need one look.
-    shared = shared.groupBy("centre", "n", "members").agg(F.min("key").alias("key")).select("key", "centre", "n")
-    grouped = keyed.join(shared, "key").select("key", "centre", "n", "node", "first_id").checkpoint()
+    shared = shared.groupBy("a", "n", "members").agg(F.min("key").alias("key")).select("key", "n")
+    grouped = keyed.join(shared, "key").select("key", "n", "node", "first_id").checkpoint()
 
     wanted = grouped.select(F.col("first_id").alias("doc_id")).distinct()
     sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text") \
         .mapInArrow(_full_sets(words), "node long, tokens binary").dropDuplicates(["node"]).checkpoint()
 
-    stars = grouped.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = _links(stars, sets, percent).checkpoint()
-    roots = connected_components(links)
-
-    placed = grouped.select("key", "n", "node").join(roots, "node", "left") \
-        .select("key", "n", "node", F.coalesce("root", "node").alias("root"))
+    links, placed = None, grouped.select("key", "n", "node", F.col("node").alias("root"))
+    for turn in range(STAR_ROUNDS):
+        some = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node")
+        ones = placed.groupBy("key", "root").agg(F.min(some).alias("one"))
+        centres = ones.groupBy("key").agg(F.min("one").alias("centre"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
+        pairs = ones.join(centres, "key").select(F.col("centre.node").alias("a"), F.col("one.node").alias("b")).where("a <> b").distinct()
+        found = _links(pairs, sets, percent)
+        links = (found if links is None else links.unionByName(found)).checkpoint()
+        roots = connected_components(links)
+        placed = grouped.select("key", "n", "node").join(roots, "node", "left") \
+            .select("key", "n", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("key")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
@@ -236,8 +244,8 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         .select("key", (F.least(own, "other") * blocks + F.greatest(own, "other")).alias("block"),
                 "node", "n_shingles", "root", "bitmap")
     pairs = members.repartition("key", "block").sortWithinPartitions("key", "block") \
-        .mapInPandas(_tree_pairs(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti")
-    roots = connected_components(links.unionByName(_links(pairs, sets, percent)))
+        .mapInPandas(_tree_pairs(percent), "a long, b long").distinct()
+    roots = connected_components(links.unionByName(_links(pairs, sets, percent)).checkpoint())
 
     root = F.coalesce("root", "node")
     named = nodes.select("node", "first_id").join(roots, "node", "left").select("node", "first_id", root.alias("root"))
