@@ -174,14 +174,15 @@ def summary_deltas_path(lake: Lake, feed: str) -> str:
 
 
 def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.datetime | None = None,
-                     max_files_per_batch: int | None = None) -> None:
+                     max_files_per_batch: int | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
     """Quarantine and upsert the bronze rows added since the last batch.
 
     Each batch also records how it changes the monthly provider summary,
     so that :func:`provider_monthly_summary_incremental` never rescans
     the claims.  ``max_files_per_batch`` bounds a catch-up batch (a claim
     whose versions then fall into different batches keeps the newest one,
-    ties going to the version applied first).
+    ties going to the version applied first).  ``buckets`` is the number of
+    key-hash buckets of a new silver table; a batch rewrites those it touches.
     """
     spec = CLAIM_FEEDS[feed]
     _ensure_dir(spark, lake.bronze(feed))
@@ -192,14 +193,14 @@ def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.da
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spec, batch, lake.silver(feed), lake.quarantine(feed), batch_id, audit_ts,
-                    summary_deltas_path(lake, feed))
+                    summary_deltas_path(lake, feed), buckets)
 
     drain_batches(stream, handle, lake.checkpoint(f"{feed}_silver"))
     if read_snapshot(spark, lake.silver(feed)) is None:
         # no claim has arrived yet: publish an empty table of the silver shape
         empty = spark.createDataFrame([], BRONZE_SCHEMAS[feed])
         rows = spec.latest(spec.typed(empty)).select(*spec.columns)
-        publish_buckets(rows.withColumn(BUCKET, F.lit(0)), lake.silver(feed), DEFAULT_BUCKETS)
+        publish_buckets(rows.withColumn(BUCKET, F.lit(0)), lake.silver(feed), buckets)
 
 
 def refresh_claims_batch(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime | None = None,
@@ -219,10 +220,13 @@ def refresh_claim_events(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime
 
 
 def _rebuild_dimension(validated: DataFrame, lake: Lake, feed: str, latest, required: list[str],
-                       audit_ts: dt.datetime | None, mask=None) -> DataFrame:
+                       audit_ts: dt.datetime | None, mask=None, reported=None) -> DataFrame:
+    """Replace a dimension's silver and quarantine; ``reported`` picks the rejects to quarantine."""
     validated = validated.persist()
     try:
         valid, rejected = split_valid(validated)
+        if reported is not None:
+            rejected = rejected.filter(reported)
         audit = _lit_ts(audit_ts) if audit_ts is not None else F.current_timestamp()
         write_quarantine(mask(rejected) if mask else rejected, lake.quarantine(feed), audit)
         silver = require_not_null(latest(valid), required, f"silver {feed}")
@@ -236,19 +240,22 @@ def refresh_members(spark: SparkSession, lake: Lake, db: Database, as_of: dt.dat
                     ingest_ts: dt.datetime | None = None, audit_ts: dt.datetime | None = None) -> DataFrame:
     """Snapshot members into bronze, then rebuild silver from all snapshots.
 
-    Rejected rows replace the quarantine with email and birth date masked.
+    The newest snapshot's rejects replace the quarantine, with email and birth
+    date masked, so a rerun over an unchanged database leaves it as it was.
     """
+    ingest_ts = ingest_ts or dt.datetime.now(dt.timezone.utc)
     members_database_to_bronze(spark, lake, db, ingest_ts)
     clean = mb.clean_members(spark.read.parquet(lake.bronze(MEMBERS)))
+    current = F.col("_ingest_ts") == _lit_ts(ingest_ts)
     return _rebuild_dimension(mb.validate_members(clean, as_of), lake, MEMBERS,
-                              mb.latest_members, [mb.KEY], audit_ts, mask=mb.masked)
+                              mb.latest_members, [mb.KEY], audit_ts, mask=mb.masked, reported=current)
 
 
 def refresh_providers(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime | None = None,
                       audit_ts: dt.datetime | None = None) -> DataFrame:
     """Land new provider files, then rebuild silver from all of bronze."""
     providers_to_bronze(spark, lake, ingest_ts)
-    bronze = read_bronze(spark, lake.bronze(PROVIDERS))
+    bronze = read_bronze(spark, lake.bronze(PROVIDERS), BRONZE_SCHEMAS[PROVIDERS])
     if bronze is None:
         bronze = spark.createDataFrame([], BRONZE_SCHEMAS[PROVIDERS])
     flat = pv.flatten_providers(pv.parse_providers(bronze))
@@ -260,7 +267,7 @@ def refresh_diagnosis(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime |
                       audit_ts: dt.datetime | None = None) -> DataFrame:
     """Land new code-list files, then rebuild silver from all of bronze."""
     diagnosis_csv_to_bronze(spark, lake, ingest_ts)
-    bronze = read_bronze(spark, lake.bronze(DIAGNOSIS))
+    bronze = read_bronze(spark, lake.bronze(DIAGNOSIS), BRONZE_SCHEMAS[DIAGNOSIS])
     if bronze is None:
         bronze = spark.createDataFrame([], BRONZE_SCHEMAS[DIAGNOSIS])
     clean = dg.clean_diagnosis(bronze)
@@ -327,7 +334,7 @@ def register_lake(spark: SparkSession, lake: Lake) -> None:
     version folders, become temporary views ``silver_<feed>``.
     """
     for feed in (CLAIMS_BATCH, CLAIMS_STREAM, PROVIDERS, DIAGNOSIS, MEMBERS):
-        if read_bronze(spark, lake.bronze(feed)) is not None:
+        if read_bronze(spark, lake.bronze(feed), {**BRONZE_SCHEMAS, MEMBERS: MEMBERS_BRONZE_SCHEMA}[feed]) is not None:
             register_table(spark, f"bronze.{feed}", lake.bronze(feed))
     for feed in (PROVIDERS, DIAGNOSIS, MEMBERS):
         path = current_snapshot(spark, lake.silver(feed))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimslake.functions.parsing import parse_amount, parse_iso_date, parse_utc_timestamp, split_codes
+from claimslake.functions.parsing import parse_iso_date, parse_utc_timestamp, split_codes
 from claimslake.operators.rules import apply_rules, split_valid
 from claimslake.operators.shaping import evaluate_once
 from claimslake.operators.versioning import ascending_columns, latest_per_key
@@ -18,11 +18,9 @@ EVENT_FIELDS = {
     "ClaimDate": "claim_date", "Amount": "amount", "Status": "status",
     "ICD10Codes": "icd10_codes", "CPTCodes": "cpt_codes", "EventTimestamp": "event_timestamp",
 }
-_CORRUPT = "_corrupt_line"
-# Every field is read as text: a JSON number keeps its digits, so the
-# amount is rounded once, exactly, to cents.
+# The amount is read as an exact decimal and rounded to cents once.
 EVENT_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in EVENT_FIELDS] + [T.StructField(_CORRUPT, T.StringType())])
+    [T.StructField(k, T.DecimalType(38, 18) if k == "Amount" else T.StringType()) for k in EVENT_FIELDS])
 SILVER_COLUMNS = list(EVENT_FIELDS.values()) + ["_source_file", "_ingest_ts"]
 KEY = "claim_id"
 VERSION = "event_timestamp"
@@ -41,23 +39,23 @@ def parse_claim_events(bronze: DataFrame) -> DataFrame:
     Codes are split but not re-cased; the amount is the JSON number rounded
     half away from zero to cents; timestamps keep microseconds.
     """
-    parsed = F.from_json("raw_json", EVENT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT,
-                                                    "mode": "PERMISSIVE"})
+    # Within brackets a line must be a list of exactly one object: trailing text or a second object shows.
+    lines = F.from_json(F.concat(F.lit("["), "raw_json", F.lit("]")), T.ArrayType(EVENT_SCHEMA), {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(lines) == 1, lines[0])
     # The parsed struct leaves through a one-element generator: filters on
     # the typed fields (such as the rule results) cannot be pushed below it,
     # so each line is parsed once instead of once per referenced field.
     j = bronze.select(F.inline(F.array(F.struct(parsed.alias("j"), "_source_file", "_ingest_ts"))))
-    ok = F.col(f"j.{_CORRUPT}").isNull()
 
     def field(name: str):
-        return F.when(ok, F.col(f"j.{name}"))
+        return F.col(f"j.{name}")
 
     return evaluate_once(j.select(
         field("ClaimID").alias("claim_id"),
         field("MemberID").alias("member_id"),
         field("ProviderID").alias("provider_id"),
         parse_iso_date(field("ClaimDate")).alias("claim_date"),
-        parse_amount(field("Amount"), exponent=True).alias("amount"),
+        field("Amount").try_cast("decimal(18,2)").alias("amount"),
         F.upper(field("Status")).alias("status"),
         split_codes(field("ICD10Codes")).alias("icd10_codes"),
         split_codes(field("CPTCodes")).alias("cpt_codes"),

@@ -245,13 +245,10 @@ def serve_masked_members(members: DataFrame, view: str = "masked_members",
     """
     spark = members.sparkSession
     register_mask_functions(spark)
-    members.createOrReplaceTempView(f"{view}_source")
-    flag = "true" if privileged else "false"
-    spark.sql(f"""
-        CREATE OR REPLACE TEMP VIEW {view} AS
-        SELECT member_id, name, mask_dob(dob, {flag}) AS dob, gender, region, plan_type,
-               effective_date, mask_email(email, {flag}) AS email, is_active, last_updated, _ingest_ts
-        FROM {view}_source""")
+    flag = F.lit(privileged)
+    members.select("member_id", "name", F.call_function("mask_dob", "dob", flag).alias("dob"), "gender", "region",
+                   "plan_type", "effective_date", F.call_function("mask_email", "email", flag).alias("email"),
+                   "is_active", "last_updated", "_ingest_ts").createOrReplaceTempView(view)
     return spark.table(view)
 
 

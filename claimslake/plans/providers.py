@@ -33,7 +33,7 @@ SILVER_COLUMNS = ["provider_id", "name", "specialty", "address", "city", "state"
 KEY = "provider_id"
 VERSION = "last_verified"
 # A taxpayer identification number is exactly nine digits.
-TIN_PATTERN = r"^[0-9]{9}$"
+TIN_PATTERN = r"^[0-9]{9}\z"
 
 
 def type_providers(docs: DataFrame) -> DataFrame:

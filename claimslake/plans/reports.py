@@ -161,11 +161,13 @@ def claim_amount_outliers(unified: DataFrame, providers: DataFrame) -> DataFrame
     Mean and population deviation come from exact integer sums (count, sum
     and sum of squares in cents), so equal amounts have deviation exactly 0;
     the test ``(n*x - S)^2 > 9 (n*Q - S^2)`` with ``n*x > S`` is exact too.
+    Where these numbers pass 38 digits, double precision decides.
     """
     cents = (F.col("amount") * 100).cast("decimal(38,0)")
     stats = unified.groupBy("provider_id").agg(
         F.count(F.lit(1)).cast("decimal(38,0)").alias("n"), F.sum(cents).alias("S"),
-        F.sum(cents * cents).alias("Q"))
+        F.try_sum(cents * cents).alias("Q"), F.avg(F.col("amount").cast("double")).alias("near_mean"),
+        F.stddev_pop(F.col("amount").cast("double")).alias("near_stddev"))
     known = stats.join(providers.select(F.col("provider_id").alias("k")),
                        F.col("provider_id") == F.col("k"), "inner").drop("k")
     known = known.withColumnRenamed("provider_id", "s_provider_id")
@@ -173,10 +175,12 @@ def claim_amount_outliers(unified: DataFrame, providers: DataFrame) -> DataFrame
         known, F.col("provider_id") == F.col("s_provider_id"), "inner")
     x = (F.col("amount") * 100).cast("decimal(38,0)")
     diff = F.col("n") * x - F.col("S")
-    var_n2 = F.col("n") * F.col("Q") - F.col("S") * F.col("S")
-    outlier = (diff > 0) & (diff * diff > var_n2 * 9)
+    var_n2 = F.try_subtract(F.try_multiply("n", "Q"), F.try_multiply("S", "S"))
+    exact = F.try_multiply(diff, diff) > F.try_multiply(var_n2, F.lit(9).cast("decimal(1,0)"))
+    near = F.col("amount").cast("double") - F.col("near_mean") > 3 * F.col("near_stddev")
+    outlier = (diff > 0) & F.coalesce(exact, near)
     mean = (F.col("S").cast("double") / F.col("n").cast("double")) / 100.0
-    stddev = F.sqrt(var_n2.cast("double")) / F.col("n").cast("double") / 100.0
+    stddev = F.coalesce(F.sqrt(var_n2.cast("double")) / F.col("n").cast("double") / 100.0, F.col("near_stddev"))
     return j.filter(outlier).select("claim_id", "provider_id", "amount",
                                     mean.alias("provider_mean"), stddev.alias("provider_stddev"))
 

@@ -157,9 +157,10 @@ def publish_buckets(df: DataFrame, table: str, buckets: int) -> str:
     numbers = [int(st.getPath().getName()[len(_VERSION):]) for st in fs.listStatus(p)
                if st.getPath().getName().startswith(_VERSION)] if fs.exists(p) else []
     path = f"{table}/{_VERSION}{(max(numbers) + 1 if numbers else 1):08d}"
-    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    if not [st for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)) if st.isDirectory()]:
-        # nothing to write: keep the shape so that readers find the columns
+    # Adaptive execution splits a large bucket over as many tasks as its size asks for.
+    df.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    if not numbers and not [st for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)) if st.isDirectory()]:
+        # a new table without rows: keep the shape so that readers find the columns
         df.drop(BUCKET).write.mode("overwrite").parquet(f"{path}/{BUCKET}=0")
     return path
 
@@ -195,10 +196,15 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(table).drop("batch")
 
 
-def read_bronze(spark: SparkSession, table: str) -> DataFrame | None:
-    """A stream-written bronze table, or None before its first batch."""
+def read_bronze(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
+    """A stream-written bronze table, or None before its first run.
+
+    With ``schema`` a table that no file has reached yet reads as empty.
+    """
     fs, p, _ = _fs(spark, table)
-    return spark.read.parquet(table) if fs.exists(p) else None
+    if not fs.exists(p):
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(table)
 
 
 def create_namespaces(spark: SparkSession, lake: Lake) -> None:

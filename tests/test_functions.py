@@ -71,3 +71,19 @@ def test_fraud_score_and_flag_table(spark):
     assert dict(out.dtypes)["x"] == "decimal(1,1)"
     for r in out.collect():
         assert (r["x"], r["y"]) == (r["score"], r["flag"])
+
+
+def test_patterns_refuse_a_final_line_break(spark):
+    from claimslake.functions.parsing import parse_amount, parse_iso_date
+    row = spark.createDataFrame([("12.00\n", "2025-01-01\n")], "a string, d string").select(parse_amount("a"), parse_iso_date("d")).first()
+    assert tuple(row) == (None, None)
+
+
+def test_event_lines_must_be_one_json_object(spark):
+    from claimslake.plans.claim_events import parse_claim_events
+    good = '{"ClaimID": "C1", "Amount": 12345678901234.565}'
+    lines = [good, good + " trailing", good + good, good + "," + good, "{'ClaimID': 'C1'}", "[]", "", None]
+    raw = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, raw_json string") \
+        .selectExpr("raw_json", "string(i) AS _source_file", "timestamp '2025-01-01' AS _ingest_ts")
+    got = {int(r["_source_file"]): (r["claim_id"], r["amount"]) for r in parse_claim_events(raw).collect()}
+    assert got == {0: ("C1", Decimal("12345678901234.57")), **{i: (None, None) for i in range(1, len(lines))}}

@@ -31,8 +31,7 @@ def test_drain_once_then_new_file(spark, scratch):
     bronze = spark.read.parquet(lake.bronze(jobs.CLAIMS_BATCH))
     assert bronze.count() == 2
     rows = {r["claim_id"]: r for r in bronze.collect()}
-    # an empty field, quoted or not, is NULL in these feeds
-    assert rows["C1"]["notes"] == 'says "hi", ok' and rows["C2"]["notes"] is None
+    assert rows["C1"]["notes"] == 'says "hi", ok' and rows["C2"]["notes"] == ""
     assert rows["C2"]["status"] == " paid"
     assert rows["C1"]["_source_file"] == "landing/claims/batch/f1.csv"
     assert rows["C1"]["_ingest_ts"] == dt.datetime(2025, 1, 5)
@@ -181,3 +180,35 @@ def test_backlog_in_bounded_batches_lands_every_file_once(spark, scratch):
     bronze = spark.read.parquet(f"{scratch}/bronze")
     assert bronze.count() == 10 and bronze.select("_source_file").distinct().count() == 5
     assert len([f for f in os.listdir(f"{scratch}/ckpt/commits") if not f.startswith(".")]) == 3
+
+
+def test_quoted_line_breaks_and_absent_fields(spark, scratch):
+    lake = Lake(scratch)
+    _write(f"{lake.landing(jobs.CLAIMS_BATCH)}/f1.csv", [HEADER, _row("C1", notes='"first\nsecond"'), _row("C2")])
+    jobs.claims_csv_to_bronze(spark, lake)
+    notes = {r["claim_id"]: r["notes"] for r in spark.read.parquet(lake.bronze(jobs.CLAIMS_BATCH)).collect()}
+    assert notes == {"C1": "first\nsecond", "C2": None}
+
+
+def test_batch_of_rejects_leaves_silver_alone(spark, scratch):
+    lake = Lake(scratch)
+    land = lake.landing(jobs.CLAIMS_BATCH)
+    _write(f"{land}/f1.csv", [HEADER, *[_row(f"C{i}") for i in range(60)]])
+    assert jobs.refresh_claims_batch(spark, lake).count() == 60
+    _write(f"{land}/f2.csv", [HEADER, _row("C1", amount="-5.00")])
+    assert jobs.refresh_claims_batch(spark, lake).count() == 60
+    _write(f"{land}/f3.csv", [HEADER])
+    assert jobs.refresh_claims_batch(spark, lake).count() == 60
+
+
+def test_refresh_before_any_file_has_landed(spark, scratch):
+    lake = Lake(scratch)
+    assert jobs.refresh_providers(spark, lake).count() == 0
+    assert jobs.refresh_diagnosis(spark, lake).count() == 0
+
+
+def test_extra_diagnosis_column_is_discarded(spark, scratch):
+    lake = Lake(scratch)
+    _write(f"{lake.landing(jobs.DIAGNOSIS)}/f1.csv", ["Code,Description,Chapter", "A12,Some disease,1"])
+    row = jobs.refresh_diagnosis(spark, lake).first()
+    assert (row["code"], row["description"]) == ("A12", "Some disease")
