@@ -11,7 +11,9 @@ two steps, both decided on the full sets:
     joins large groups of near copies at a cost that grows with their size.
 2.  Where a key group still spans several components, its sets form a tree.  A
     node holds the OR of its sets' token bitmaps and their range of sizes, so
-    two nodes are skipped when no pair below them can overlap enough.
+    two nodes are skipped when no pair below them can overlap enough.  Single
+    sets also have a parity bitmap: two of these differ in no more bits than the
+    sets do in tokens, which rules out most near misses before the full check.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ STAR_ROUNDS = 2
 HASHES_PER_KEY = 3
 BITMAP_BYTES = 128
 LEAF = 16
+#: Pairs of nodes whose bitmaps are compared at once, which bounds a task's memory.
+PAIRS_AT_ONCE = 1 << 17
 #: Larger key groups are compared block by block, each pair of blocks in a task of its own.
 BLOCK = 20_000
 
@@ -64,10 +68,10 @@ def _min_hashes(tokens: np.ndarray) -> np.ndarray:
     return least
 
 
-def _bitmap(tokens: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BYTES * 8, dtype=bool)
-    bits[tokens % np.uint64(len(bits))] = True
-    return np.packbits(bits).tobytes()
+def _bitmaps(tokens: np.ndarray) -> tuple[bytes, bytes]:
+    """Which bits the tokens fall on, and which they fall on an odd number of times."""
+    hits = np.bincount((tokens % np.uint64(BITMAP_BYTES * 8)).astype(np.int64), minlength=BITMAP_BYTES * 8)
+    return np.packbits(hits > 0).tobytes(), np.packbits(hits % 2 == 1).tobytes()
 
 
 def _describe(words: int):
@@ -84,9 +88,8 @@ def _describe(words: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(node, pa.int64()), pa.array([k if f else None for k, f in zip(keys.astype(np.int64), full)],
-                                                          pa.list_(pa.int64())),
-                     pa.array([_bitmap(s) if f else None for s, f in zip(sets, full)], pa.binary())],
-                    names=["doc_id", "n_shingles", "node", "keys", "bitmap"])
+                                                          pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "node", "keys"])
     return describe
 
 
@@ -95,9 +98,12 @@ def _full_sets(words: int):
         for batch in batches:
             for _, _, data, bounds in text_chunks(batch.column(0)):
                 sets = [s for s in shingle_sets(data, bounds, words) if len(s)]
+                bitmaps = [_bitmaps(s) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64()),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "tokens"])
+                     pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
+                     *(pa.array([b[i] for b in bitmaps], pa.binary()) for i in (0, 1))],
+                    names=["node", "tokens", "n_shingles", "bitmap", "parity"])
     return read
 
 
@@ -121,11 +127,16 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 class SignatureTree:
-    """Binary tree over sets in order of size; level 0 has the leaves, ``LEAF`` sets each."""
+    """Binary tree over sets; level 0 has the leaves, ``LEAF`` sets each.
 
-    def __init__(self, bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray):
-        self.order = np.argsort(sizes, kind="stable")
-        self.bits, self.sizes, self.groups = bitmaps[self.order], sizes[self.order], groups[self.order]
+    Sets of large groups stand together, so that pairs within a group go early; the others stand in order of size.
+    """
+
+    def __init__(self, bitmaps: np.ndarray, parities: np.ndarray, sizes: np.ndarray, groups: np.ndarray):
+        _, group, members = np.unique(groups, return_inverse=True, return_counts=True)
+        self.order = np.lexsort((sizes, np.where(members[group] > LEAF, group, len(members))))
+        self.bits, self.parities = bitmaps[self.order], parities[self.order]
+        self.sizes, self.groups = sizes[self.order], groups[self.order]
         # Tokens beyond one a bit: an overlap can exceed the common bits by no more than these.
         self.excess = self.sizes - np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
         cuts = np.arange(0, len(sizes), LEAF)
@@ -151,21 +162,47 @@ class SignatureTree:
         one_group = (least[i] == most[i]) & (least_b[j] == most_b[j]) & (least[i] == least_b[j])
         return (100 * overlap >= percent * union) & ~one_group
 
+    def _filter(self, level: list, i: np.ndarray, j: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        keep = [self._may_link(level, level, i[at:at + PAIRS_AT_ONCE], j[at:at + PAIRS_AT_ONCE], percent)
+                for at in range(0, len(i), PAIRS_AT_ONCE)]
+        keep = np.concatenate(keep) if keep else np.zeros(0, bool)
+        return i[keep], j[keep]
+
+    @staticmethod
+    def _below(i: np.ndarray, j: np.ndarray, fan: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+        i = np.repeat(i[:, None] * fan + np.arange(fan), fan, axis=1).ravel()
+        j = np.tile(j[:, None] * fan + np.arange(fan), (1, fan)).ravel()
+        keep = (i < n) & (j < n) & (i <= j)
+        return i[keep], j[keep]
+
     def candidates(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions of all pairs from different groups that the bounds can't rule out."""
         i = j = np.zeros(1, np.int64)
-        for depth in range(len(self.levels) - 1, -1, -1):
-            level = self.levels[depth]
-            keep = self._may_link(level, level, i, j, percent)
-            i, j = i[keep], j[keep]
-            fan, n = (2, len(self.levels[depth - 1][0])) if depth else (LEAF, len(self.sizes))
-            i = np.repeat(i[:, None] * fan + np.arange(fan), fan, axis=1).ravel()
-            j = np.tile(j[:, None] * fan + np.arange(fan), (1, fan)).ravel()
-            keep = (i < n) & (j < n) & ((i < j) if depth == 0 else (i <= j))
-            i, j = i[keep], j[keep]
+        for depth in range(len(self.levels) - 1, 0, -1):
+            i, j = self._below(*self._filter(self.levels[depth], i, j, percent), 2, len(self.levels[depth - 1][0]))
+        leaves = self._filter(self.levels[0], i, j, percent)
         own = [self.bits, self.sizes, self.sizes, self.excess, self.groups, self.groups]
-        keep = self._may_link(own, own, i, j, percent)
-        return self.order[i[keep]], self.order[j[keep]]
+        found = [np.zeros((2, 0), np.int64)]
+        step = PAIRS_AT_ONCE // LEAF**2
+        for at in range(0, len(leaves[0]), step):
+            i, j = self._filter(own, *self._below(*(side[at:at + step] for side in leaves), LEAF, len(self.sizes)), percent)
+            apart = np.bitwise_count(self.parities[i] ^ self.parities[j]).sum(axis=1, dtype=np.int64)
+            # overlap / union = (total - apart) / (total + apart), for the number of tokens that only one set has
+            total = self.sizes[i] + self.sizes[j]
+            keep = 100 * (total - apart) >= percent * (total + apart)
+            found.append(self.order[np.stack([i[keep], j[keep]])])
+        return tuple(np.concatenate(found, axis=1))
+
+
+def _first_shared(own: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The smallest key that the rows ``i`` and ``j`` of ``own`` (ascending, zeros after the last) have in common."""
+    first = np.zeros(len(i), np.int64)
+    for at in range(0, len(i), PAIRS_AT_ONCE):
+        a, b = own[i[at:at + PAIRS_AT_ONCE]], own[j[at:at + PAIRS_AT_ONCE]]
+        for column in range(own.shape[1] - 1, -1, -1):
+            both = (b == a[:, column, None]).any(axis=1)
+            first[at:at + PAIRS_AT_ONCE][both] = a[both, column]
+    return first
 
 
 def _tree_pairs(percent: int):
@@ -187,12 +224,16 @@ def _tree_pairs(percent: int):
             return
         key, block = rows["key"].to_numpy(), rows["block"].to_numpy()
         starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (block[1:] != block[:-1])]))
-        bits = np.frombuffer(b"".join(rows["bitmap"]), np.uint64).reshape(len(rows), -1)
+        bits, odd = (np.frombuffer(b"".join(rows[c]), np.uint64).reshape(len(rows), -1) for c in ("bitmap", "parity"))
         node, size, root = (rows[c].to_numpy() for c in ("node", "n_shingles", "root"))
+        own = np.zeros((len(rows), KEYS), np.int64)
+        for row, keys in zip(own, rows["keys"]):
+            row[:len(keys)] = keys
         found = []
         for a, b in zip(starts, [*starts[1:], len(rows)]):
-            i, j = SignatureTree(bits[a:b], size[a:b], root[a:b]).candidates(percent)
-            found.append((node[a:b][i], node[a:b][j]))
+            i, j = SignatureTree(bits[a:b], odd[a:b], size[a:b], root[a:b]).candidates(percent)
+            here = _first_shared(own[a:b], i, j) == key[a]
+            found.append((node[a:b][i[here]], node[a:b][j[here]]))
         x, y = (np.concatenate(side) for side in zip(*found))
         yield pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)})
     return search
@@ -208,10 +249,9 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     link with nothing.  Rows with equal ids are judged by their own texts.
     """
     described = docs.select("doc_id", "text").mapInArrow(
-        _describe(words), "doc_id long, n_shingles long, node long, keys array<long>, bitmap binary").checkpoint()
+        _describe(words), "doc_id long, n_shingles long, node long, keys array<long>").checkpoint()
     nodes = described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.any_value("n_shingles").alias("n_shingles"),
-        F.any_value("keys").alias("keys"), F.any_value("bitmap").alias("bitmap"))
+        F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys"))
 
     keyed = nodes.select("node", "first_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"),
@@ -223,7 +263,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
 
     wanted = grouped.select(F.col("first_id").alias("doc_id")).distinct()
     sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text") \
-        .mapInArrow(_full_sets(words), "node long, tokens binary").dropDuplicates(["node"]).checkpoint()
+        .mapInArrow(_full_sets(words), "node long, tokens binary, n_shingles long, bitmap binary, parity binary").dropDuplicates(["node"]).checkpoint()
 
     links, placed = None, grouped.select("key", "n", "node", F.col("node").alias("root"))
     for turn in range(STAR_ROUNDS):
@@ -237,12 +277,15 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         placed = grouped.select("key", "n", "node").join(roots, "node", "left") \
             .select("key", "n", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("key")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    members = placed.join(mixed, "key").join(nodes.select("node", "n_shingles", "bitmap"), "node") \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
-        .select("key", (F.least(own, "other") * blocks + F.greatest(own, "other")).alias("block"),
-                "node", "n_shingles", "root", "bitmap")
+    # Each set knows all its groups, so that a pair comes from the first that it shares only.
+    members = placed.join(mixed, "key").groupBy("node").agg(
+        F.any_value("root").alias("root"), F.sort_array(F.collect_list(F.struct("key", "n"))).alias("groups")) \
+        .join(sets.drop("tokens"), "node") \
+        .select("*", F.col("groups.key").alias("keys"), F.inline("groups")) \
+        .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("key", (F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).alias("block"),
+                "node", "n_shingles", "root", "keys", "bitmap", "parity")
     pairs = members.repartition("key", "block").sortWithinPartitions("key", "block") \
         .mapInPandas(_tree_pairs(percent), "a long, b long").distinct()
     roots = connected_components(links.unionByName(_links(pairs, sets, percent)).checkpoint())
