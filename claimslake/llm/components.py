@@ -19,8 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = pairs.unionByName(pairs.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
-        larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root")) \
-            .distinct()
+        larger = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         smaller = larger.join(least, "node").where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         pairs = least.withColumnRenamed("least", "root").unionByName(smaller).distinct().checkpoint()

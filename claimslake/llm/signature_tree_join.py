@@ -107,6 +107,29 @@ def _full_sets(words: int):
     return read
 
 
+def _may_reach(size_a: np.ndarray, size_b: np.ndarray, odd_a: np.ndarray, odd_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these sizes and parity bitmaps can be similar enough.
+
+    The bitmaps differ in at most as many bits as there are tokens that only one set has.
+    """
+    apart = np.bitwise_count(odd_a ^ odd_b).sum(axis=1, dtype=np.int64)
+    apart = np.maximum(apart, np.abs(size_a - size_b))
+    return 100 * (size_a + size_b - apart) >= percent * (size_a + size_b + apart)
+
+
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that sizes and parity bitmaps don't rule out; full sets are much larger to move."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odd = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, BITMAP_BYTES // 8) for c in (4, 5)]
+            keep = _may_reach(batch.column(2).to_numpy(), batch.column(3).to_numpy(), *odd, percent)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    named = lambda side: sets.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}"))
+    return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "n_a", "n_b", "parity_a", "parity_b") \
+        .mapInArrow(check, "a long, b long")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,10 +209,7 @@ class SignatureTree:
         step = PAIRS_AT_ONCE // LEAF**2
         for at in range(0, len(leaves[0]), step):
             i, j = self._filter(own, *self._below(*(side[at:at + step] for side in leaves), LEAF, len(self.sizes)), percent)
-            apart = np.bitwise_count(self.parities[i] ^ self.parities[j]).sum(axis=1, dtype=np.int64)
-            # overlap / union = (total - apart) / (total + apart), for the number of tokens that only one set has
-            total = self.sizes[i] + self.sizes[j]
-            keep = 100 * (total - apart) >= percent * (total + apart)
+            keep = _may_reach(self.sizes[i], self.sizes[j], self.parities[i], self.parities[j], percent)
             found.append(self.order[np.stack([i[keep], j[keep]])])
         return tuple(np.concatenate(found, axis=1))
 
@@ -271,7 +291,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         ones = placed.groupBy("key", "root").agg(F.min(some).alias("one"))
         centres = ones.groupBy("key").agg(F.min("one").alias("centre"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
         pairs = ones.join(centres, "key").select(F.col("centre.node").alias("a"), F.col("one.node").alias("b")).where("a <> b").distinct()
-        found = _links(pairs, sets, percent)
+        found = _links(_near(pairs, sets, percent), sets, percent)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         roots = connected_components(links)
         placed = grouped.select("key", "n", "node").join(roots, "node", "left") \
