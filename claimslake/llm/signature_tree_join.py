@@ -285,15 +285,14 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text") \
         .mapInArrow(_full_sets(words), "node long, tokens binary, n_shingles long, bitmap binary, parity binary").dropDuplicates(["node"]).checkpoint()
 
-    links, placed = None, grouped.select("key", "n", "node", F.col("node").alias("root"))
+    roots, placed = None, grouped.select("key", "n", "node", F.col("node").alias("root"))
     for turn in range(STAR_ROUNDS):
         some = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node")
         ones = placed.groupBy("key", "root").agg(F.min(some).alias("one"))
         centres = ones.groupBy("key").agg(F.min("one").alias("centre"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
         pairs = ones.join(centres, "key").select(F.col("centre.node").alias("a"), F.col("one.node").alias("b")).where("a <> b").distinct()
         found = _links(_near(pairs, sets, percent), sets, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        roots = connected_components(links)
+        roots = connected_components(found if roots is None else roots.union(found))
         placed = grouped.select("key", "n", "node").join(roots, "node", "left") \
             .select("key", "n", "node", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("key")
@@ -308,7 +307,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
                 "node", "n_shingles", "root", "keys", "bitmap", "parity")
     pairs = members.repartition("key", "block").sortWithinPartitions("key", "block") \
         .mapInPandas(_tree_pairs(percent), "a long, b long").distinct()
-    roots = connected_components(links.unionByName(_links(pairs, sets, percent)).checkpoint())
+    roots = connected_components(roots.union(_links(pairs, sets, percent)))
 
     root = F.coalesce("root", "node")
     named = nodes.select("node", "first_id").join(roots, "node", "left").select("node", "first_id", root.alias("root"))
