@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimslake.functions.privacy import register_mask_functions
 from claimslake.operators.rules import require_not_null, split_valid
 from claimslake.plans import claim_events as ce
 from claimslake.plans import claims_batch as cb
@@ -35,11 +36,12 @@ from claimslake.plans import diagnosis as dg
 from claimslake.plans import gold
 from claimslake.plans import members as mb
 from claimslake.plans import providers as pv
+from claimslake.plans.gold_views import GOLD_VIEWS
 from claimslake.sources.files import file_lineage, ingest_csv, ingest_json_lines
-from claimslake.sources.jdbc import read_jdbc, suffix_predicates, write_jdbc
+from claimslake.sources.jdbc import numbered_key_ranges, read_jdbc, write_jdbc
 from claimslake.sources.tables import (
-    BUCKET, Lake, append_table, create_tables, current_snapshot, publish_buckets, publish_snapshot,
-    read_batches, read_bronze, read_snapshot, register_table, register_views, write_quarantine)
+    BUCKET, Lake, append_table, create_tables, current_snapshot, describe_tables, publish_buckets, publish_snapshot,
+    read_batches, read_bronze, read_snapshot, register_buckets, register_table, register_views, write_quarantine)
 from claimslake.streaming.drain import drain_batches, drain_to_bronze
 from claimslake.streaming.incremental import DEFAULT_BUCKETS, ClaimFeed, apply_batch, folded_summary
 
@@ -72,11 +74,17 @@ CLAIM_FEEDS = {
 
 @dataclass(frozen=True)
 class Database:
-    """Where the member master is read from: JDBC url, table, properties."""
+    """Where the member master is read from: JDBC url, table, properties.
+
+    It is read in ``parallel_reads`` ranges of ``key``, the member id as an SQL
+    expression that the database can compare (some must cast long text first).
+    """
 
     url: str
     table: str
     properties: dict[str, str]
+    key: str = '"MemberID"'
+    parallel_reads: int = 16
 
 
 def _lit_ts(ts: dt.datetime | None):
@@ -156,10 +164,11 @@ def members_database_to_bronze(spark: SparkSession, lake: Lake, db: Database,
                                ingest_ts: dt.datetime | None = None) -> DataFrame:
     """Append a full, typed snapshot of the member master to bronze.
 
-    The table is read by eleven parallel key ranges, 1000 rows per fetch.
+    The table is read in parallel ranges of member ids, 1000 rows per fetch.
     Returns the rows this run appended.
     """
-    snapshot = read_jdbc(spark, db.url, db.table, db.properties, predicates=suffix_predicates('"MemberID"'))
+    ranges = numbered_key_ranges(spark, db.url, db.table, db.key, "M", db.parallel_reads, db.properties)
+    snapshot = read_jdbc(spark, db.url, db.table, db.properties, predicates=ranges)
     ts = _lit_ts(ingest_ts if ingest_ts is not None else dt.datetime.now(dt.timezone.utc))
     rows = mb.bronze_from_source(snapshot, ts).select(*mb.BRONZE_COLUMNS)
     append_table(rows, lake.bronze(MEMBERS))
@@ -327,20 +336,41 @@ def serve_masked_members(spark: SparkSession, lake: Lake, view: str = "masked_me
 
 
 def register_lake(spark: SparkSession, lake: Lake) -> None:
-    """Point the catalog at the current data of every layer.
+    """Serve bronze, silver and gold to SQL users from the catalog, in later sessions too.
 
-    Bronze tables and the replaced dimension snapshots become catalog
-    tables; the bucketed claim tables, whose buckets live in several
-    version folders, become temporary views ``silver_<feed>``.
+    Silver claims are views over partitioned tables in ``ops``, which follow
+    the newest version of each bucket.  ``silver.members`` shows masked
+    emails and birth dates.  Gold views read stored silver.
     """
-    for feed in (CLAIMS_BATCH, CLAIMS_STREAM, PROVIDERS, DIAGNOSIS, MEMBERS):
-        if read_bronze(spark, lake.bronze(feed), {**BRONZE_SCHEMAS, MEMBERS: MEMBERS_BRONZE_SCHEMA}[feed]) is not None:
+    schemas = {**BRONZE_SCHEMAS, MEMBERS: MEMBERS_BRONZE_SCHEMA}
+    for feed in schemas:
+        if read_bronze(spark, lake.bronze(feed), schemas[feed]) is not None:
             register_table(spark, f"bronze.{feed}", lake.bronze(feed))
-    for feed in (PROVIDERS, DIAGNOSIS, MEMBERS):
-        path = current_snapshot(spark, lake.silver(feed))
-        if path:
-            register_table(spark, f"silver.{feed}", path)
-    register_views({f"silver_{feed}": _silver(spark, lake, feed) for feed in (CLAIMS_BATCH, CLAIMS_STREAM)})
+    for feed in (PROVIDERS, DIAGNOSIS):
+        _silver(spark, lake, feed)
+        register_table(spark, f"silver.{feed}", current_snapshot(spark, lake.silver(feed)))
+    for feed, spec in CLAIM_FEEDS.items():
+        stored = _silver(spark, lake, feed).select(*spec.columns)
+        register_buckets(spark, f"ops.silver_{feed}", lake.silver(feed), stored.schema)
+        spark.sql(f"CREATE OR REPLACE VIEW silver.{feed} AS SELECT {', '.join(spec.columns)} FROM ops.silver_{feed}")
+    register_mask_functions(spark, "ops")
+    masks = {"dob": "ops.mask_dob(dob, false) AS dob", "email": "ops.mask_email(email, false) AS email"}
+    _silver(spark, lake, MEMBERS)
+    spark.sql(f"CREATE OR REPLACE VIEW silver.{MEMBERS} AS SELECT {', '.join(masks.get(c, c) for c in mb.SILVER_COLUMNS)} "
+              f"FROM parquet.`{current_snapshot(spark, lake.silver(MEMBERS))}`")
+    for name, query in GOLD_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS {query}")
+
+
+#: What :func:`register_lake` serves.
+SERVED = [*(f"{layer}.{feed}" for layer in ("bronze", "silver")
+            for feed in (CLAIMS_BATCH, CLAIMS_STREAM, MEMBERS, PROVIDERS, DIAGNOSIS)),
+          *(f"gold.{name}" for name in GOLD_VIEWS)]
+
+
+def served_tables(spark: SparkSession) -> DataFrame:
+    """What SQL users find in the catalog: each table's or view's columns and rows."""
+    return describe_tables(spark, SERVED)
 
 
 def refresh_all(spark: SparkSession, lake: Lake, db: Database, as_of: dt.date | None = None,

@@ -1,7 +1,9 @@
-"""Renaming, lineage and size-checked broadcast."""
+"""Renaming, lineage and typing that runs once per row."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +27,16 @@ def add_lineage(df: DataFrame, ingest_ts: Column | None = None,
     return df.withColumns(cols)
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
+def evaluate_once(df: DataFrame, unchanged: Sequence[str] = ()) -> DataFrame:
     """``df`` behind a one-row-per-row generator that filters cannot pass.
 
     Catalyst pushes a filter on derived columns below the projection that
     derives them and inlines the expressions, so costly typing (patterns,
     casts, JSON parsing) runs once for the filter and again for the output.
     Routing the rows through ``inline`` keeps such filters above, and every
-    expression is evaluated once per row.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    The row count is checked with a bounded scan (at most ``max_rows + 1``
-    rows are read back); a larger side is returned unchanged, so that the
-    planner and adaptive execution pick a shuffle join instead.
+    expression is evaluated once per row.  Columns that are read as they are
+    go around it when listed in ``unchanged``: filters on them reach the
+    scan, and those that nobody asks for are not read.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    derived = F.inline(F.array(F.struct(*[F.col(c) for c in df.columns if c not in unchanged])))
+    return df.select(*unchanged, derived).select(*df.columns)

@@ -24,6 +24,8 @@ RENAMES = {
 }
 BRONZE_COLUMNS = [RENAMES[f] for f in SOURCE_FIELDS] + ["_source_file", "_ingest_ts"]
 SILVER_COLUMNS = BRONZE_COLUMNS
+UNTYPED_COLUMNS = ["claim_id", "member_id", "provider_id", "claim_type", "submission_channel", "notes",
+                   "_source_file", "_ingest_ts"]
 KEY = "claim_id"
 VERSION = "ingest_timestamp"
 
@@ -56,7 +58,7 @@ def type_claims_batch(bronze: DataFrame) -> DataFrame:
         "claim_type", "submission_channel", "notes",
         parse_utc_timestamp("ingest_timestamp").alias("ingest_timestamp"),
         "_source_file", "_ingest_ts",
-    ))
+    ), unchanged=UNTYPED_COLUMNS)
 
 
 def normalize_claims_batch(raw: DataFrame) -> DataFrame:

@@ -2,11 +2,9 @@
 
 Joins to the member and provider dimensions are left equi-joins on the
 exact id and never multiply rows (silver ids are unique).  No broadcast is
-forced on those dimensions: they grow with the data, so the planner and
-adaptive execution choose the strategy from measured sizes, and split a
-skewed partition (one provider bills a large share of claims) when needed.
-The diagnosis code list has a fixed size and is broadcast behind a row
-check.
+forced on any table: the planner and adaptive execution choose the strategy
+from measured bytes (which sends the short code list to every task), and split
+a skewed partition (one provider bills a large share of claims) when needed.
 
 Aggregating views pre-aggregate the claims on the raw key before they meet
 a dimension, so the join sees one row per key and group rather than one per
@@ -21,7 +19,6 @@ from pyspark.sql import functions as F
 from claimslake.functions.parsing import month_start
 from claimslake.functions.privacy import mask_dob, mask_email, register_mask_functions
 from claimslake.functions.scoring import fraud_flag, fraud_score
-from claimslake.operators.shaping import bounded_broadcast
 from claimslake.plans.claim_events import SILVER_CLAIM_EVENTS_SQL
 from claimslake.plans.claims_batch import SILVER_CLAIMS_BATCH_SQL
 from claimslake.plans.diagnosis import SILVER_DIAGNOSIS_SQL
@@ -35,9 +32,6 @@ ENRICHED_COLUMNS = ["claim_id", "claim_date", "amount", "status", "member_id", "
                     "icd10_code_descriptions"]
 FEED_BATCH = "batch"
 FEED_EVENTS = "events"
-# Largest code list that is still broadcast to every task (ICD-10 has about
-# 70,000 codes; a million short rows stay well under a hundred megabytes).
-MAX_BROADCAST_CODES = 1_000_000
 
 
 def unify_claims(batch: DataFrame, events: DataFrame) -> DataFrame:
@@ -50,15 +44,14 @@ def unify_claims(batch: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def _codes(diagnosis: DataFrame) -> DataFrame:
-    return bounded_broadcast(diagnosis.select(F.col("code").alias("d_code"), "description"),
-                             MAX_BROADCAST_CODES)
+    return diagnosis.select(F.col("code").alias("d_code"), "description")
 
 
 def lookup_diagnosis(unified: DataFrame, diagnosis: DataFrame) -> DataFrame:
     """One row per code position of each claim, with its description.
 
     Codes match exactly; an empty list gives one row with NULL position and
-    code.  The code list is broadcast, so no claim row is shuffled here.
+    code.
     """
     exploded = unified.select("feed", "claim_id",
                               F.posexplode_outer("icd10_codes").alias("code_pos", "code"))
@@ -121,7 +114,7 @@ def claims_enriched(unified: DataFrame, members: DataFrame, providers: DataFrame
 
     One pass over the claims: each claim's codes are exploded with the
     claim row carried on its first code only, described through the
-    broadcast code list, and grouped once by claim id (a group holds at
+    code list, and grouped once by claim id (a group holds at
     most one claim per feed), which yields the shared description text and
     the claim rows together, so silver is computed once and no join on the
     claim id is needed.

@@ -73,7 +73,7 @@ def clean_members(bronze: DataFrame) -> DataFrame:
         date_of_utc_timestamp("effective_date").alias("effective_date"),
         F.lower(F.trim("email")).alias("email"),
         "is_active", "last_updated", "_ingest_ts",
-    ))
+    ), unchanged=["is_active", "last_updated", "_ingest_ts"])
 
 
 def normalize_members(source: DataFrame, ingest_ts: dt.datetime | Column | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ batch overwrites instead of duplicating.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -222,6 +223,34 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
+def register_buckets(spark: SparkSession, name: str, table: str, schema: StructType) -> None:
+    """Point partitioned catalog table ``name`` at the newest version of each bucket.
+
+    A claim lives in one bucket, so a reader never meets two versions of it
+    while the buckets move on one by one.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {BUCKET} INT) USING parquet "
+              f"PARTITIONED BY ({BUCKET}) LOCATION '{table}'")
+    versions = bucket_versions(spark, table)
+    places = " ".join(f"PARTITION ({BUCKET} = {b}) LOCATION '{path}'" for b, path in versions.items())
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
+    for b, path in versions.items():
+        spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET} = {b}) SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {name}")
+
+
+def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """One row per table or view ``schema.name``: its column types in order, and its rows."""
+    def described(name: str) -> DataFrame:
+        df = spark.table(name)
+        types = F.array(*[F.lit(f"{column} {kind}") for column, kind in df.dtypes])
+        schema, short = name.split(".")
+        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(schema).alias("schema_name"), F.lit(short).alias("object_name"), types.alias("column_types"), "row_count")
+    return reduce(DataFrame.unionByName, map(described, names))
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Full scan of a catalog table or view, for instance ``bronze.providers``."""
     return spark.table(name)

@@ -67,33 +67,8 @@ def run_time(spark: SparkSession, value: dt.datetime | None = None) -> RunTime:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One raw feed table of ``tables_dir``.
-
-    A small table held in fewer files than the session has cores (one
-    file is often one row group, read by one task) is spread round-robin
-    first, so typing and validation do not run in a single task; a large
-    table or one read from many files is left as it is.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) < cores and _total_bytes(spark, files) < cores * _SPLIT_BYTES:
-        df = df.repartition(cores)
-    return df
-
-
-# Below this many bytes per core a table counts as small (the default split size).
-_SPLIT_BYTES = 128 * 1024 * 1024
-
-
-def _total_bytes(spark: SparkSession, files: list[str]) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    """One raw feed table of ``tables_dir``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def _ts(value: dt.datetime):
@@ -377,8 +352,14 @@ def duplicate_keys(spark: SparkSession, tables_dir: str, run: dt.datetime | None
 
 
 def required_key_violations(spark: SparkSession, tables_dir: str, run: dt.datetime | None = None) -> DataFrame:
-    """Normalized rows with a NULL key, per feed."""
-    return rp.required_key_violations(_keyed(spark, tables_dir, run))
+    """Normalized rows with a NULL key, per feed.
+
+    Typing never makes a claim or member id NULL, so these are counted as landed.
+    """
+    return rp.required_key_violations(_keyed(spark, tables_dir, run) | {
+        rp.FEED_CLAIMS_BATCH: (cb.bronze_from_source(read_table(spark, tables_dir, "batch_claims")), "claim_id"),
+        rp.FEED_MEMBERS: (mb.bronze_from_source(read_table(spark, tables_dir, "members")), "member_id"),
+    })
 
 
 def quarantine_error_counts(spark: SparkSession, tables_dir: str, run: dt.datetime | None = None) -> DataFrame:
