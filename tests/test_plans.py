@@ -37,3 +37,10 @@ def test_typing_is_not_repeated_in_filters(spark, data_dir, name, needle):
     assert needle in plan
     filters = [line for line in plan.splitlines() if "Filter " in line]
     assert filters and not [line for line in filters if needle in line], plan
+
+
+def test_key_report_and_key_filters_read_little(spark, data_dir):
+    keys = _plan(views.required_key_violations(spark, f"{data_dir}/sf0.001"))
+    assert "ReadSchema: struct<ClaimID:string>" in keys and "ReadSchema: struct<MemberID:string>" in keys
+    one = _plan(views.normalize_claims_batch(spark, f"{data_dir}/sf0.001").where("claim_id = 'C1'").select("claim_id", "amount"))
+    assert "EqualTo(ClaimID,C1)" in one and "Notes" not in one
