@@ -1,21 +1,17 @@
-"""Log-probabilities of texts from n-grams in a weighted backoff automaton.
-
-States are the contexts that training saw often.  An arc carries the smoothed
-probability of a word after its state; where a state has no arc for the next
-word, a failure arc leads to the state's shorter context at the price of its
-backoff weight, down to the root, which knows every word.  A text is read once
-from left to right.
-
-Texts travel in compressed blocks.  A block asks the shards of the word-count
-table for the counts of its own distinct words and gets them back as one array,
-so no machine needs the whole vocabulary.  States and arcs are limited to words
-and n-grams above a fixed share of all tokens, which bounds their number.
+"""Log-probabilities of texts from n-grams with weighted backoff.
+
+A word's probability after its context is the discounted share of the context's
+followers, plus what the discounts leave times the probability after the shorter
+context, down to single words.  Every n-gram of the training texts counts.
+
+Texts travel in compressed blocks.  A block asks the shards of the count table
+for the counts of its own distinct n-grams and gets them back as one array, so
+no machine needs the whole model, which grows with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,15 +20,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimslake.llm.text import LOWER, SpanHasher, text_chunks, word_spans
+from claimslake.llm.text import BASE, LOWER, SpanHasher, mix, text_chunks, word_spans
 
 ORDER = 3
 BLOCK_BYTES = 1 << 22
-BLOCKS_PER_SHARD = 16
-#: Words above this share of all tokens can be part of a state: at most 10,000 of them.
-WORD_SHARE = 1e-4
-#: n-grams above this share get an arc: at most a million of each length.
-ARC_SHARE = 1e-6
+BLOCKS_PER_SHARD = 4
 DISCOUNT = 0.75
 END = np.uint64(0)  # no word has this hash, in effect
 
@@ -66,130 +58,140 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(column[i].as_py() for column in batch.columns)
 
 
-def _ask(shards: int):
-    """Each block's distinct tokens and how often its training texts have them, one row a shard."""
+def _gram_keys(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Key of the n-gram that ends at each token, one row a length; 0 where it would begin in another text.
+
+    The last two bits of a key are the length.
+    """
+    keys, gram = np.zeros((ORDER, len(tokens)), dtype=np.uint64), tokens
+    for n in range(1, ORDER + 1):
+        if n > 1:
+            gram = mix(np.append(END, gram[:-1])[:len(tokens)] * np.uint64(BASE) + tokens)
+        inside = np.arange(len(tokens)) >= n - 1
+        inside[n - 1:] &= owner[n - 1:] == owner[:max(0, len(owner) - n + 1)]
+        keys[n - 1] = np.where(inside, gram & ~np.uint64(3) | np.uint64(n), 0)
+    return keys
+
+
+def _distinct_grams(texts: bytes, bounds: list) -> tuple[np.ndarray, ...]:
+    """Document of each token, keys as in ``_gram_keys``, the distinct ones in order and the place of each key among them."""
+    tokens, owner = _tokens(texts, np.array(bounds))
+    keys = _gram_keys(tokens, owner)
+    distinct, place = np.unique(keys.ravel(), return_inverse=True)
+    return owner, keys, distinct, place.reshape(keys.shape)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed with all first bytes first, so that small numbers take little room."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _deal(block: int, keys: np.ndarray, seen: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A block's question to each shard: the steps between its sorted keys and what the block adds to their sums."""
+    # Shards are ranges of the hash, so a block's answers come back in the order of its keys.
+    cuts = np.searchsorted(keys, (np.arange(shards, dtype=np.float64) * (2.0**64 / shards)).astype(np.uint64))
+    parts = list(zip(cuts, [*cuts[1:], len(keys)]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(range(shards), pa.int32()), pa.array([block] * shards, pa.int64()),
+         pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts]),
+         pa.array([_pack(seen[a:b].astype(np.int32)) for a, b in parts])],
+        names=["shard", "block", "keys", "seen"])
+
+
+def _ask_counts(shards: int):
+    """Each block's distinct n-grams and how often its training texts have them."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts, bounds, train in _rows(batches):
-            tokens, owner = _tokens(texts, np.array(bounds))
-            distinct, place = np.unique(tokens, return_inverse=True)
-            seen = np.bincount(place, weights=np.array(train)[owner], minlength=len(distinct)).astype(np.int32)
-            # Shards are ranges of the hash, so a block's answers come back in the order of its distinct tokens.
-            cuts = np.searchsorted(distinct, (np.arange(shards, dtype=np.float64) * (2.0**64 / shards)).astype(np.uint64))
-            parts = list(zip(cuts, [*cuts[1:], len(distinct)]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(shards), pa.int32()), pa.array([block] * shards, pa.int64()),
-                 pa.array([distinct[a:b].tobytes() for a, b in parts]), pa.array([seen[a:b].tobytes() for a, b in parts])],
-                names=["shard", "block", "tokens", "seen"])
+            owner, keys, distinct, place = _distinct_grams(texts, bounds)
+            learned = np.array(train)[owner] & (keys > 0)
+            yield _deal(block, distinct, np.bincount(place[learned], minlength=len(distinct)), shards)
     return ask
 
 
-def _answer(min_count: float):
-    """Sum up the counts of a shard's tokens; block -1 reports the frequent ones and how many occur at all."""
-    def answer(group: pd.DataFrame) -> pd.DataFrame:
-        asked = [np.frombuffer(t, np.uint64) for t in group["tokens"]]
-        distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.bincount(place, weights=np.concatenate([np.frombuffer(s, np.int32) for s in group["seen"]]),
-                             minlength=len(distinct)).astype(np.int64)
-        parts = np.split(counts[place], np.cumsum([len(t) for t in asked])[:-1])
-        often = counts >= min_count
-        return pd.DataFrame({"shard": group["shard"].iloc[0], "block": [-1, *group["block"]],
-                             "tokens": [distinct[often].tobytes(), *[b""] * len(parts)],
-                             "counts": [counts[often].tobytes(), *(p.tobytes() for p in parts)],
-                             "known": [int(np.count_nonzero(counts)), *[0] * len(parts)]})
-    return answer
-
-
-def _grams(word: np.ndarray, doc: np.ndarray, n: int, base: int) -> np.ndarray:
-    """Code of the ``n`` state words that end at each position; -1 where one of them is rare or in another text."""
-    code, good = word.astype(np.int64), word >= 0
-    for back in range(1, n):
-        before = np.concatenate([np.full(back, -1), word[:-back]])[:len(word)]
-        good &= (before >= 0) & (np.concatenate([np.full(back, -1), doc[:-back]])[:len(doc)] == doc)
-        code = code + before * base**back
-    return np.where(good, code, -1)
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Position of each wanted value in sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-class Automaton(NamedTuple):
-    words: np.ndarray          # sorted hashes of the words that states are made of
-    arcs: list                 # per length from 2 on: sorted n-gram codes and their (count - discount) / count of the context
-    backoff: list              # per length from 1 on: sorted context codes and what is left for the shorter context
-    total: int                 # training tokens
-    known: int                 # distinct ones
-
-    def base_probability(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 0.5) / (self.total + 0.5 * (self.known + 1))
-
-    def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        """At the root: known words pay a discount, which together is the chance of an unknown one."""
-        if not self.total:
-            return np.ones(len(counts))
-        return np.where(counts > 0, counts - DISCOUNT, DISCOUNT * self.known) / self.total
-
-    def read(self, tokens: np.ndarray, doc: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Probability of each token after those before it in its text."""
-        word, base = _find(self.words, tokens), max(1, len(self.words))
-        probability = self.word_probability(counts)
-        for n, ((codes, shares), (contexts, rest)) in enumerate(zip(self.arcs, self.backoff), 2):
-            state = np.full(len(tokens), -1)
-            state[1:] = np.where(doc[1:] == doc[:-1], _find(contexts, _grams(word, doc, n - 1, base)[:-1]), -1)
-            arc = _find(codes, _grams(word, doc, n, base))
-            share = np.where((arc >= 0) & (state >= 0), shares[arc] if len(shares) else 0.0, 0.0)
-            probability = np.where(state >= 0, share + (rest[state] if len(rest) else 1.0) * probability, probability)
-        return probability
-
-
-def _build(words: np.ndarray, counted: pd.DataFrame, total: int, known: int) -> Automaton:
-    """Arcs and backoff weights; what discounts and missing arcs leave goes to the shorter context."""
-    arcs, backoff, base = [], [], max(1, len(words))
-    for n in range(2, ORDER + 1):
-        own = counted[counted["n"] == n].sort_values("code")
-        shorter = counted[counted["n"] == -(n - 1)].sort_values("code")
-        codes, contexts = own["code"].to_numpy(np.int64), shorter["code"].to_numpy(np.int64)
-        at = _find(contexts, codes // base)
-        codes, counts, at = codes[at >= 0], own["count"].to_numpy(float)[at >= 0], at[at >= 0]
-        shares = (counts - DISCOUNT) / shorter["count"].to_numpy(float)[at]
-        arcs.append((codes, shares))
-        backoff.append((contexts, 1 - np.bincount(at, weights=shares, minlength=len(contexts))))
-    return Automaton(words, arcs, backoff, total, known)
-
-
-def _count_grams(words: np.ndarray):
-    """n-grams of training texts (length n), and contexts that some token follows (length -n)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts, bounds, train in _rows(batches):
-            tokens, doc = _tokens(texts, np.array(bounds))
-            word = _find(words, tokens)
-            learned = np.array(train)[doc]
-            followed = np.append(doc[1:] == doc[:-1], False)
-            for n in range(1, ORDER + 1):
-                code = _grams(word, doc, n, max(1, len(words)))
-                for kind, rows in ((n, learned), (-n, learned & followed)):
-                    if (kind > 1) or -ORDER < kind < 0:
-                        codes, counts = np.unique(code[rows & (code >= 0)], return_counts=True)
-                        yield pa.RecordBatch.from_arrays([pa.array([kind] * len(codes), pa.int32()), pa.array(codes, pa.int64()),
-                                                          pa.array(counts, pa.int64())], names=["n", "code", "count"])
-    return count
-
-
-def _score(model: Automaton):
+def _ask_followers(shards: int):
+    """Each block's contexts that training has more than once, with the followers that this block is the first to bring."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts, bounds, answers in _rows(batches):
+            _, keys, distinct, place = _distinct_grams(texts, bounds)
+            counts, first = _joined(answers, "sums", np.int64), _joined(answers, "first", bool)
+            where = np.zeros(len(distinct), dtype=np.int64)
+            where[place.ravel()] = np.arange(place.size)
+            longer = where[first & (distinct & np.uint64(3) > 1)]
+            # The row above holds the n-grams one word shorter; the context ends one token earlier.
+            followers = np.bincount(place.ravel()[longer - keys.shape[1] - 1], minlength=len(distinct))
+            wanted = _has_followers_to_count(distinct, counts)
+            yield _deal(block, distinct[wanted], followers[wanted], shards)
+    return ask
+
+
+def _has_followers_to_count(distinct: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Contexts seen once have one follower."""
+    return (counts > 1) & (distinct & np.uint64(3) < ORDER)
+
+
+def _joined(answers: list, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([_unpack(a[name], kind) for a in answers])
+
+
+def _answer(group: pd.DataFrame) -> pd.DataFrame:
+    """Sums of a shard's keys for each block, which block is the first to add to them, and how many words (not longer n-grams) occur."""
+    asked = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in group["keys"]]
+    distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
+    seen = np.concatenate([_unpack(s, np.int32) for s in group["seen"]])
+    sums = np.bincount(place, weights=seen, minlength=len(distinct)).astype(np.int64)
+    adds = np.flatnonzero(seen)
+    first = np.zeros(len(seen), dtype=bool)
+    first[adds[np.unique(place[adds], return_index=True)[1]]] = True
+    ends = np.cumsum([len(k) for k in asked])[:-1]
+    known = int(np.count_nonzero(sums[distinct & np.uint64(3) == 1]))
+    return pd.DataFrame({"shard": group["shard"], "block": group["block"], "sums": [_pack(p) for p in np.split(sums[place], ends)],
+                         "first": [_pack(p) for p in np.split(first, ends)], "known": [known] + [0] * (len(group) - 1)})
+
+
+def _exchange(questions: DataFrame) -> DataFrame:
+    return questions.groupBy("shard").applyInPandas(_answer, "shard int, block long, sums binary, first binary, known long").checkpoint()
+
+
+def _per_block(replies: DataFrame, name: str) -> DataFrame:
+    return replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "sums", "first"))).alias(name))
+
+
+def _probabilities(counts: np.ndarray, followers: np.ndarray, ends: np.ndarray, total: int, known: int) -> np.ndarray:
+    """Probability of each token after those before it, from the counts of the n-grams that end there (one row a length).
+
+    ``followers`` counts the different words after each n-gram; ``ends`` marks
+    the ends of texts, which nothing follows.  Known words pay a discount, which
+    together is the chance of an unknown one.
+    """
+    if not total:
+        return np.ones(counts.shape[1])
+    probability = np.where(counts[0] > 0, counts[0] - DISCOUNT, DISCOUNT * known) / total
+    for n in range(1, ORDER):
+        context, after = np.append(0, np.where(ends, 0, counts[n - 1])[:-1]), np.append(0, followers[n - 1][:-1])
+        share = np.maximum(counts[n] - DISCOUNT, 0) + DISCOUNT * after * probability
+        probability = np.where(context > 0, share / np.maximum(context, 1), probability)
+    return probability
+
+
+def _score(total: int, known: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts, bounds, answers in _rows(batches):
-            tokens, doc = _tokens(texts, np.array(bounds))
-            _, place = np.unique(tokens, return_inverse=True)
-            counts = np.concatenate([np.frombuffer(a["counts"], np.int64) for a in answers])[place]
+        for doc_ids, texts, bounds, answers, more in _rows(batches):
+            doc, _, distinct, place = _distinct_grams(texts, bounds)
+            counts = _joined(answers, "sums", np.int64)
+            followers = np.minimum(counts, 1)
+            followers[_has_followers_to_count(distinct, counts)] = _joined(more, "sums", np.int64)
+            grams, ends = counts[place], np.append(doc[1:] != doc[:-1], True)
+            base = (grams[0] + 0.5) / (total + 0.5 * (known + 1))
             sums = lambda x: np.bincount(doc, weights=x, minlength=len(doc_ids))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(np.bincount(doc, minlength=len(doc_ids))), pa.array(sums(counts > 0).astype(np.int64)),
-                 pa.array([model.total] * len(doc_ids), pa.int64()), pa.array(sums(np.log10(model.base_probability(counts)))),
-                 pa.array(sums(np.log10(model.read(tokens, doc, counts))))],
+                [pa.array(doc_ids, pa.int64()), pa.array(np.bincount(doc, minlength=len(doc_ids))), pa.array(sums(grams[0] > 0).astype(np.int64)),
+                 pa.array([total] * len(doc_ids), pa.int64()), pa.array(sums(np.log10(base))),
+                 pa.array(sums(np.log10(_probabilities(grams, followers[place], ends, total, known))))],
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return score
 
@@ -200,7 +202,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     Tokens are a text's words, ASCII case ignored, and one end.  Returns
     ``doc_id``, ``n_tokens``, ``n_known`` (tokens that training has),
     ``train_tokens``, ``base_score`` (single words, half a count added to each)
-    and ``score`` (the automaton).  A null text is an end alone.  Repeated rows
+    and ``score`` (n-grams of up to three).  A null text is an end alone.  Repeated rows
     count and score each for itself; without a training row all tokens are
     unknown.
     """
@@ -216,15 +218,10 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
     sizes = texts.mapInArrow(size, "n long").agg(F.count(F.lit(1)).alias("blocks"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     shards = max(12, -(-sizes["blocks"] // BLOCKS_PER_SHARD))
-    replies = texts.mapInArrow(_ask(shards), "shard int, block long, tokens binary, seen binary").groupBy("shard") \
-        .applyInPandas(_answer(max(1.0, WORD_SHARE * sizes["total"])), "shard int, block long, tokens binary, counts binary, known long").checkpoint()
-    summary = replies.where("block = -1").select("tokens", "known").collect()
-    words = np.sort(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["tokens"], np.uint64) for r in summary)]))
-
-    counted = texts.mapInArrow(_count_grams(words), "n int, code long, count long").groupBy("n", "code").agg(F.sum("count").alias("count")) \
-        .where(F.col("count") >= max(2.0, ARC_SHARE * sizes["total"])).toPandas()
-    model = _build(words, counted, sizes["total"], sum(r["known"] for r in summary))
-
-    answers = replies.where("block >= 0").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "counts"))).alias("answers"))
-    return blocks.join(answers, "block").select("doc_ids", "texts", "bounds", "answers").mapInArrow(
-        _score(model), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    question = "shard int, block long, keys binary, seen binary"
+    counted = _exchange(texts.mapInArrow(_ask_counts(shards), question))
+    known = counted.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
+    answers = _per_block(counted, "answers")
+    followed = _exchange(blocks.join(answers, "block").select("block", "texts", "bounds", "answers").mapInArrow(_ask_followers(shards), question))
+    return blocks.join(answers, "block").join(_per_block(followed, "more"), "block").select("doc_ids", "texts", "bounds", "answers", "more") \
+        .mapInArrow(_score(sizes["total"], known), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
