@@ -1,9 +1,9 @@
 """Toxicity from a lexicon that also catches misspelled terms.
 
-Terms over-represented in labelled toxic texts form a trie.  Intersected with
-the Levenshtein automaton of one edit it becomes a finite automaton that reads
-each word once and tells an exact term (inflected or not) from a misspelled
-one.  Terms inside quotation marks are counted apart from plain use, and a
+Word beginnings over-represented in labelled toxic texts are the terms; a trie
+holds them and the full words they stand for.  Intersected with the Levenshtein
+automaton of one edit it becomes a finite automaton that reads each word once
+and tells an exact term (inflected or not) from a misspelled word.  Terms inside quotation marks are counted apart from plain use, and a
 small logistic model, fitted on the labelled texts, weighs the four counts.
 """
 
@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimslake.llm.text import LOWER, text_chunks
+from claimslake.llm.text import IS_SPACE, LOWER, SpanHasher, text_chunks
 
 #: Labelled texts that training reads at most, per label. They bound the lexicon and the model.
 MAX_TRAINING_TEXTS = 10_000
 MAX_TERMS = 500
 MIN_STEM, MAX_STEM = 4, 10
-#: Terms shorter than this must be spelled right.
+#: Words shorter than this must be spelled right.
 MIN_FUZZY = 5
 THRESHOLD = 0.7
 
@@ -34,11 +34,14 @@ _LETTER[97:123] = _LETTER[128:] = True
 _NO_MATCH, _MISSPELLED, _EXACT = 0, 1, 2
 
 
+def _words(text: str) -> list[str]:
+    raw = bytes(LOWER[np.frombuffer(text.encode(), np.uint8)])
+    return "".join(c if c.isalpha() else " " for c in raw.decode()).split()
+
+
 def _stems(text: str) -> set[tuple[str, int]]:
     """Each lower-case word's beginnings and the word itself, with the word before it."""
-    raw = bytes(LOWER[np.frombuffer(text.encode(), np.uint8)])
-    words = "".join(c if c.isalpha() else " " for c in raw.decode()).split()
-    found = set()
+    words, found = _words(text), set()
     for before, word in zip(["", *words], words):
         if len(word) >= MIN_STEM:
             context = zlib.crc32(before.encode())
@@ -81,21 +84,44 @@ def learn_terms(toxic: DataFrame, clean: DataFrame) -> list[str]:
     return sorted(sorted(chosen, key=lambda t: (-hits[t], t))[:MAX_TERMS])
 
 
+def full_words(toxic: DataFrame, terms: list[str]) -> list[str]:
+    """The words that begin with a term, in each form that follows two different words at least."""
+    known = set(terms)
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words = _words(text or "")
+                pairs = [(w, zlib.crc32(b.encode())) for b, w in zip(["", *words], words)
+                         if any(w[:n] in known for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1))]
+                yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.string()),
+                                                  pa.array([p[1] for p in pairs], pa.int64())], names=["word", "context"])
+
+    found = toxic.select("text").mapInArrow(contexts, "word string, context long").distinct().groupBy("word").count().where("count > 1")
+    return sorted(r["word"] for r in found.collect())
+
+
 class TermAutomaton:
     """Trie of terms intersected with the Levenshtein automaton of one edit.
 
     A state is a set of (trie node, edits) pairs.  ``table[state, symbol]`` is
-    the next state and ``verdict[state]`` what a word ending there is.
+    the next state and ``verdict[state]`` what a word ending there is.  A word
+    that begins with a term is exact; one within an edit of a whole one of
+    ``words`` (the terms, if not given) is misspelled, unless it is among
+    ``ordinary``, the hashes of words that clean texts use.
     """
 
-    def __init__(self, terms: list[str]):
-        coded = [t.encode() for t in terms if t]
+    def __init__(self, terms: list[str], words: list[str] | None = None):
+        self.ordinary = np.zeros(0, dtype=np.uint64)
+        exact = {t.encode() for t in terms if t}
+        whole = exact if words is None else {w.encode() for w in words}
+        coded = sorted(exact | whole)
         self.symbol = np.zeros(256, dtype=np.int64)
         for i, byte in enumerate(sorted({b for t in coded for b in t}), 1):
             self.symbol[byte] = i
         n_symbols = int(self.symbol.max()) + 1
         self.children: list[dict[int, int]] = [{}]
-        last, depth = [False], [0]
+        last, depth, spelled = [False], [0], [False]
         for term in coded:
             node = 0
             for byte in term:
@@ -104,9 +130,10 @@ class TermAutomaton:
                     self.children[node][step] = len(self.children)
                     self.children.append({})
                     last.append(False)
+                    spelled.append(False)
                     depth.append(depth[node] + 1)
                 node = self.children[node][step]
-            last[node] = True
+            last[node], spelled[node] = term in exact, term in whole
         full = frozenset({(-1, 0)})  # an exact term has been read; any ending may follow
         start = self._closed({(0, 0)})
         index, todo, rows = {frozenset(): 0, full: 1, start: 2}, [start], {0: [0] * n_symbols, 1: [1] * n_symbols}
@@ -130,7 +157,7 @@ class TermAutomaton:
             rows[index[state]] = row
         self.table = np.array([rows[i] for i in range(len(index))], dtype=np.int32)
         self.verdict = np.array([_EXACT if s == full else
-                                 _MISSPELLED if any(last[n] and depth[n] >= MIN_FUZZY for n, _ in s) else _NO_MATCH
+                                 _MISSPELLED if any(spelled[n] and depth[n] >= MIN_FUZZY for n, _ in s) else _NO_MATCH
                                  for s in index], dtype=np.int8)
         del self.children
 
@@ -153,18 +180,34 @@ class TermAutomaton:
         return out
 
 
-def match_features(automaton: TermAutomaton, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per document: exact and misspelled terms in plain use, then the same within quotation marks."""
-    low, n = LOWER[data], len(bounds) - 1
+def _matches(automaton: TermAutomaton, low: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end, document and verdict of every run of letters.
+
+    A digit or symbol between letters may stand for one of them, so two runs
+    around a single one are also read as one word, which then counts as the first.
+    """
     inside = np.concatenate([[False], _LETTER[low], [False]])
     edge = np.diff(inside.astype(np.int8))
     cuts = bounds[1:-1][inside[bounds[1:-1]] & inside[bounds[1:-1] + 1]]  # two texts whose letters touch
     starts = np.sort(np.concatenate([np.flatnonzero(edge == 1), np.unique(cuts)]))
     ends = np.sort(np.concatenate([np.flatnonzero(edge == -1), np.unique(cuts)]))
-    kind = automaton.read(low, starts, ends)
+    doc, kind = np.searchsorted(bounds, starts, "right") - 1, automaton.read(low, starts, ends)
+    pair = np.flatnonzero((starts[1:] == ends[:-1] + 1) & (doc[1:] == doc[:-1]) & (kind[1:] == _NO_MATCH) & (kind[:-1] == _NO_MATCH))
+    pair = pair[~IS_SPACE[low[ends[pair]]]]
+    pair = pair[automaton.read(low, starts[pair], ends[pair + 1]) == _MISSPELLED]
+    ends[pair], kind[pair] = ends[pair + 1], _MISSPELLED
+    wrong = np.flatnonzero(kind == _MISSPELLED)
+    if len(wrong) and len(automaton.ordinary):
+        kind[wrong[np.isin(SpanHasher(low)(starts[wrong], ends[wrong]), automaton.ordinary)]] = _NO_MATCH
+    return starts, ends, doc, kind
+
+
+def match_features(automaton: TermAutomaton, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per document: exact and misspelled terms in plain use, then the same within quotation marks."""
+    n = len(bounds) - 1
+    starts, _, doc, kind = _matches(automaton, LOWER[data], bounds)
     hit = kind > 0
-    starts, kind = starts[hit], kind[hit]
-    doc = np.searchsorted(bounds, starts, "right") - 1
+    starts, doc, kind = starts[hit], doc[hit], kind[hit]
     marks = np.concatenate([[0], np.cumsum(data == 34)])
     before, after = marks[starts] - marks[bounds[doc]], marks[bounds[doc + 1]] - marks[starts]
     quoted = (before % 2 == 1) & (after > 0)
@@ -184,14 +227,31 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarra
 
 
 class ToxicityModel:
-    def __init__(self, terms: list[str], weights: np.ndarray):
-        self.terms, self.automaton, self.weights = terms, TermAutomaton(terms), weights
+    def __init__(self, automaton: TermAutomaton, weights: np.ndarray):
+        self.automaton, self.weights = automaton, weights
 
     def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         x = np.log1p(match_features(self.automaton, data, bounds))
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + x @ self.weights[1:], -30, 30)))
 
 
+def _ordinary_words(sample: DataFrame, automaton: TermAutomaton) -> np.ndarray:
+    """Hashes of words that look misspelled but occur in clean texts at least as often as in toxic ones."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, bounds in text_chunks(batch.column(0)):
+                low = LOWER[data]
+                starts, ends, doc, kind = _matches(automaton, low, bounds)
+                wrong = kind == _MISSPELLED
+                found = np.unique(np.stack([doc[wrong].astype(np.uint64), SpanHasher(low)(starts[wrong], ends[wrong])]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(found[1].astype(np.int64)), batch.column(1).take(pa.array(found[0] + np.uint64(first))).cast(pa.int64())],
+                                                 names=["word", "toxic"])
+
+    seen = sample.mapInArrow(near, "word long, toxic long").groupBy("word") \
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).where("clean > 1 AND clean >= toxic")
+    return np.array([r["word"] for r in seen.collect()], dtype=np.int64).astype(np.uint64)
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) whose ``labels.toxic`` is 0 or 1.
 
@@ -204,8 +264,10 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     sample = docs.select("doc_id", "text").join(F.broadcast(pick(1).unionByName(pick(0))), "doc_id").select("text", "toxic")
     sample = sample.checkpoint()
-    terms = learn_terms(sample.where("toxic = 1"), sample.where("toxic = 0"))
-    automaton = TermAutomaton(terms)
+    toxic = sample.where("toxic = 1")
+    terms = learn_terms(toxic, sample.where("toxic = 0"))
+    automaton = TermAutomaton(terms, full_words(toxic, terms))
+    automaton.ordinary = _ordinary_words(sample, automaton)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +277,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                                                  + [pa.array(c) for c in x.T], names=["y", "a", "b", "c", "d"])
 
     seen: pd.DataFrame = sample.mapInArrow(features, "y long, a long, b long, c long, d long").toPandas()
-    return ToxicityModel(terms, _fit_logistic(np.log1p(seen[["a", "b", "c", "d"]].to_numpy(float)), seen["y"].to_numpy(float)))
+    return ToxicityModel(automaton, _fit_logistic(np.log1p(seen[["a", "b", "c", "d"]].to_numpy(float)), seen["y"].to_numpy(float)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
