@@ -3,8 +3,11 @@
 Word beginnings over-represented in labelled toxic texts are the terms; a trie
 holds them and the full words they stand for.  Intersected with the Levenshtein
 automaton of one edit it becomes a finite automaton that reads each word once
-and tells an exact term (inflected or not) from a misspelled word.  Terms inside quotation marks are counted apart from plain use, and a
-small logistic model, fitted on the labelled texts, weighs the four counts.
+and tells an exact term (inflected or not) from a misspelled word.
+
+A window of words around each match tells quotation from abuse: quotation marks
+that open before and close after it, verbs of reporting, and direct address.  A
+small logistic model, fitted on the labelled texts, weighs these counts.
 """
 
 from __future__ import annotations
@@ -29,6 +32,15 @@ MIN_STEM, MAX_STEM = 4, 10
 MIN_FUZZY = 5
 THRESHOLD = 0.7
 
+#: Words on either side of a term that tell how it is used.
+WINDOW = 12
+REPORTING = """say says said call calls called write writes wrote quote quotes quoted claim claimed shout shouted yell yelled tell told
+    report reported reportedly according term termed sagt sagte sagten nennt nannte nannten schrieb schrieben rief riefen zitiert laut dit
+    disait disent appelle appelait écrit écrivait crié selon cité dice dijo dijeron llamó llama escribió gritó según citó""".split()
+ADDRESS = """you your yours yourself du dich dir dein deine deinen ihr euch euer tu te toi ton vous votre vos tú ti tus usted ustedes
+    vosotros""".split()
+FEATURES = ["exact", "misspelled", "quoted_exact", "quoted_misspelled", "reported", "addressed"]
+
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = _LETTER[128:] = True
 _NO_MATCH, _MISSPELLED, _EXACT = 0, 1, 2
@@ -180,13 +192,56 @@ class TermAutomaton:
         return out
 
 
+def _word_hashes(words: list[str]) -> np.ndarray:
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    ends = np.cumsum([len(w.encode()) for w in words])
+    return SpanHasher(data)(np.append(0, ends[:-1]), ends)
+
+
+def _letters(low: np.ndarray) -> np.ndarray:
+    """Which bytes are part of a letter; curly and angle quotes, dashes and other marks beyond ASCII aren't."""
+    letter = _LETTER[low]
+    two = np.flatnonzero(low[:-1] == 0xC2)
+    three = np.flatnonzero(((low[:-2] == 0xE2) & (low[1:-1] <= 0x81)) | ((low[:-2] == 0xE3) & (low[1:-1] == 0x80)))
+    for at, size in ((two, 2), (three, 3)):
+        for i in range(size):
+            letter[at + i] = False
+    return letter
+
+
+def _quote_marks(data: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Places of quotation marks and whether each opens, for double and single marks apart.
+
+    A mark opens when white space or a bracket is before it and none after it; an
+    apostrophe or a prime between or after letters and digits doesn't.
+    """
+    three = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+    angle = np.flatnonzero((data[:-1] == 0xC2) & np.isin(data[1:], (0xAB, 0xBB)))
+    gap = IS_SPACE | np.isin(np.arange(256), np.frombuffer(b"([{", np.uint8))
+    out = []
+    for plain, curly in ((34, (0x9C, 0x9D, 0x9E, 0x9F)), (39, (0x98, 0x99, 0x9A, 0x9B))):
+        one, wide = np.flatnonzero(data == plain), three[np.isin(data[three + 2], curly)]
+        at, after = np.concatenate([one, wide]), np.concatenate([one + 1, wide + 3])
+        first, last = np.isin(at, bounds), np.isin(after, bounds)
+        free_before = first | gap[data[at - 1]]
+        free_after = last | ~_LETTER[LOWER[data[np.minimum(after, len(data) - 1)]]]
+        opens = free_before & ~last & ~IS_SPACE[data[np.minimum(after, len(data) - 1)]]
+        real = opens | free_after  # between letters it is an apostrophe
+        at, opens = at[real], opens[real]
+        if plain == 34:
+            at, opens = np.concatenate([at, angle]), np.concatenate([opens, data[angle + 1] == 0xAB])
+        order = np.argsort(at)
+        out.append((at[order], opens[order]))
+    return out
+
+
 def _matches(automaton: TermAutomaton, low: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, end, document and verdict of every run of letters.
 
     A digit or symbol between letters may stand for one of them, so two runs
     around a single one are also read as one word, which then counts as the first.
     """
-    inside = np.concatenate([[False], _LETTER[low], [False]])
+    inside = np.concatenate([[False], _letters(low), [False]])
     edge = np.diff(inside.astype(np.int8))
     cuts = bounds[1:-1][inside[bounds[1:-1]] & inside[bounds[1:-1] + 1]]  # two texts whose letters touch
     starts = np.sort(np.concatenate([np.flatnonzero(edge == 1), np.unique(cuts)]))
@@ -203,16 +258,31 @@ def _matches(automaton: TermAutomaton, low: np.ndarray, bounds: np.ndarray) -> t
 
 
 def match_features(automaton: TermAutomaton, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per document: exact and misspelled terms in plain use, then the same within quotation marks."""
-    n = len(bounds) - 1
-    starts, _, doc, kind = _matches(automaton, LOWER[data], bounds)
-    hit = kind > 0
-    starts, doc, kind = starts[hit], doc[hit], kind[hit]
-    marks = np.concatenate([[0], np.cumsum(data == 34)])
-    before, after = marks[starts] - marks[bounds[doc]], marks[bounds[doc + 1]] - marks[starts]
-    quoted = (before % 2 == 1) & (after > 0)
-    return np.stack([np.bincount(doc[(kind == k) & (quoted == q)], minlength=n)
-                     for q in (False, True) for k in (_EXACT, _MISSPELLED)], axis=1)
+    """Per document: exact and misspelled terms in plain use, the same in quotation marks, then terms near reporting verbs and near direct address."""
+    low, n = LOWER[data], len(bounds) - 1
+    starts, ends, doc, kind = _matches(automaton, low, bounds)
+    hit = np.flatnonzero(kind > 0)
+    if not len(hit):
+        return np.zeros((n, len(FEATURES)), dtype=np.int64)
+    own, kind = doc[hit], kind[hit]
+    left = np.maximum(hit - WINDOW, np.searchsorted(doc, own))
+    right = np.minimum(hit + WINDOW + 1, np.searchsorted(doc, own, "right"))
+
+    quoted = np.zeros(len(hit), dtype=bool)
+    # A mark may stand before the window's first word or after its last one.
+    begin, end = np.maximum(starts[left] - 3, bounds[own]), np.minimum(ends[right - 1] + 3, bounds[own + 1])
+    for marks, opens in _quote_marks(data, bounds):
+        if len(marks):
+            after = np.searchsorted(marks, starts[hit])
+            before, after_in = after - 1, np.minimum(after, len(marks) - 1)
+            quoted |= (before >= 0) & (marks[before] >= begin) & opens[before] & (after < len(marks)) & (marks[after_in] < end) & ~opens[after_in]
+
+    hashes, near = SpanHasher(low)(starts, ends), []
+    for words in (REPORTING, ADDRESS):
+        sums = np.concatenate([[0], np.cumsum(np.isin(hashes, _word_hashes(words)))])
+        near.append(sums[right] > sums[left])
+    groups = [(kind == k) & (quoted == q) for q in (False, True) for k in (_EXACT, _MISSPELLED)] + near
+    return np.stack([np.bincount(own[g], minlength=n) for g in groups], axis=1)
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -274,10 +344,10 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             for first, end, data, bounds in text_chunks(batch.column(0)):
                 x = match_features(automaton, data, bounds)
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(first, end - first).cast(pa.int64())]
-                                                 + [pa.array(c) for c in x.T], names=["y", "a", "b", "c", "d"])
+                                                 + [pa.array(c) for c in x.T], names=["y", *FEATURES])
 
-    seen: pd.DataFrame = sample.mapInArrow(features, "y long, a long, b long, c long, d long").toPandas()
-    return ToxicityModel(automaton, _fit_logistic(np.log1p(seen[["a", "b", "c", "d"]].to_numpy(float)), seen["y"].to_numpy(float)))
+    seen: pd.DataFrame = sample.mapInArrow(features, ", ".join(f"{name} long" for name in ["y", *FEATURES])).toPandas()
+    return ToxicityModel(automaton, _fit_logistic(np.log1p(seen[FEATURES].to_numpy(float)), seen["y"].to_numpy(float)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
