@@ -134,9 +134,13 @@ def nearest_neighbours(vectors: DataFrame, id_col: str, vector_col: str, is_quer
     cuts = [i / ranges for i in range(1, ranges)]
     shape = keyed.agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("n_asks"),
                       *[F.percentile_approx(F.col("keys")[c], cuts, 10_000).alias(f"c{c}") for c in range(orderings)]).first()
+    # The ranges at a curve's end may hold no more than one full share of the rows; where that is too few, a query looks at all.
+    if shape["n"] < (k + 2) * ranges:
+        reach = ranges
     blocks = max(1, -(-shape["n"] // (ranges * BLOCK)))
     ask_blocks = max(1, -(-shape["n_asks"] * (2 * reach + 1) // (ranges * BLOCK)))
-    limits = spark.createDataFrame([(c, list(shape[f"c{c}"] or [])) for c in range(orderings)], "curve int, cuts array<long>")
+    # Equal cuts count once, so that no number between two ranges stays empty.
+    limits = spark.createDataFrame([(c, sorted(set(shape[f"c{c}"] or []))) for c in range(orderings)], "curve int, cuts array<long>")
 
     placed = keyed.select("class", "vector", "asks", F.posexplode("keys").alias("curve", "key")) \
         .join(F.broadcast(limits), "curve") \
