@@ -15,6 +15,10 @@ from claimslake.llm import best_fit_packing, kneser_ney_filter, mixture_quotas,
 from claimslake.session import shared_work_dir
 
 
+#: A passage of 50 words has so many bytes even where words have only four letters and a space.
+PASSAGE_BYTES = 250
+
+
 def keep_trusted_style(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts whose perplexity lies above nearly all trusted texts of their language."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
@@ -34,8 +38,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs again, and measure the texts anew."""
-    return run_length_dedup.cut_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut every passage of some 50 words or more that occurs again, and measure the texts anew."""
+    return run_length_dedup.cut_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
