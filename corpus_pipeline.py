@@ -29,12 +29,16 @@ def keep_trusted_style(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of texts that share 80 % of their five-word shingles, keep the one with the smallest id.
 
-    Of rows with the same id one stays; rows without an id all stay.
+    Different texts with the same id are judged each for itself, and of rows
+    with the same id and text one stays.  A row without an id comes last.
     """
-    copies = signature_tree_join.similar_documents(docs, words=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_nth", nth) \
-        .where("_nth = 1 OR doc_id IS NULL").select(docs.columns)
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = signature_tree_join.similar_documents(rows.select(F.col("_key").alias("doc_id"), "text"), words=5, percent=80) \
+        .select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    first = rows.select("_key", "doc_id").distinct().join(groups, "_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first._key")
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return rows.join(first, "_key", "left_semi").withColumn("_nth", nth).where("_nth = 1").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
