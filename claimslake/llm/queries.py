@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimslake.llm import (backoff_automaton, best_fit_packing, compression_bands, hilbert_neighbors,
-                            kneser_ney_filter, mixture_quotas, output_code_language, run_length_dedup,
+from claimslake.llm import (backoff_automaton, best_fit_packing, compression_bands, dataset_manifest,
+                            hilbert_neighbors, kneser_ney_filter, mixture_quotas, output_code_language, run_length_dedup,
                             signature_tree_join, toxic_terms)
 from claimslake.llm.text import remainder
 
@@ -78,3 +78,16 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trusted_style(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether its language's limit keeps it."""
     return kneser_ney_filter.classify_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def attested_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof in the dataset's manifest, checked against a copy in which some rows were changed."""
+    content = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [c + 1 if i == 3 else c for i, c in enumerate(content)]
+    touched = F.coalesce(remainder(F.col("doc_id"), 7) == 0, F.lit(False))
+    leaf = dataset_manifest.row_digest(*content)
+    seen = F.when(touched, dataset_manifest.row_digest(*changed))
+    rows = dataset_manifest.attest(_table(spark, tables_dir, "documents"), "lang", "doc_id", leaf, seen=seen)
+    folded = dataset_manifest.climb(F.coalesce("seen", "leaf"), F.col("path"))
+    return rows.select("doc_id", "leaf", "subroot", "root", dataset_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                       folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
