@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimslake.llm import (backoff_automaton, best_fit_packing, compression_bands, dataset_manifest,
-                            hilbert_neighbors, kneser_ney_filter, mixture_quotas, output_code_language, run_length_dedup,
-                            signature_tree_join, toxic_terms)
+                            hilbert_neighbors, kneser_ney_filter, mixture_quotas, output_code_language, phrase_tries,
+                            random_secrets, run_length_dedup, signature_tree_join, toxic_terms)
 from claimslake.llm.text import remainder
 
 
@@ -91,3 +91,13 @@ def attested_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     folded = dataset_manifest.climb(F.coalesce("seen", "leaf"), F.col("path"))
     return rows.select("doc_id", "leaf", "subroot", "root", dataset_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
                        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every language's 2000 phrases whose words belong together most."""
+    return phrase_tries.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and other random-looking strings in every document."""
+    return random_secrets.find_secrets(_table(spark, tables_dir, "documents"))

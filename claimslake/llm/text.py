@@ -48,10 +48,10 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and document of every word."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document of every word; ``between`` tells of every byte whether it parts words."""
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(IS_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
     last = inside[:-1] & ~inside[1:]
