@@ -28,7 +28,7 @@ MAX_WORDS = 4
 COVERED = 80
 PER_LANGUAGE = 2000
 TRIE_PHRASES = 1 << 21
-_CHUNK = 1 << 24
+_CHUNK = 1 << 22
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[list(b".,;:!?\n\v\f\r")] = True
