@@ -324,9 +324,38 @@ MEMBERS_BRONZE_SCHEMA = T.StructType([
     for c in mb.BRONZE_COLUMNS])
 
 
+def _silver_schema(spark: SparkSession, feed: str) -> T.StructType:
+    """The columns that a feed's refresh gives silver."""
+    if feed in CLAIM_FEEDS:
+        spec = CLAIM_FEEDS[feed]
+        return spec.typed(spark.createDataFrame([], BRONZE_SCHEMAS[feed])).select(*spec.columns).schema
+    if feed == MEMBERS:
+        return mb.clean_members(spark.createDataFrame([], MEMBERS_BRONZE_SCHEMA)).schema
+    rows = spark.createDataFrame([], BRONZE_SCHEMAS[feed])
+    if feed == PROVIDERS:
+        return pv.latest_providers(pv.flatten_providers(pv.parse_providers(rows))).schema
+    return dg.clean_diagnosis(rows).schema
+
+
 def declare_lake(spark: SparkSession, lake: Lake) -> None:
-    """Create the bronze, silver, gold and ops namespaces and typed bronze tables if absent."""
-    create_tables(spark, lake, {**BRONZE_SCHEMAS, MEMBERS: MEMBERS_BRONZE_SCHEMA})
+    """Create the layers and the ten typed bronze and silver objects if absent; they are empty before the first refresh."""
+    schemas = {f"bronze.{feed}": schema for feed, schema in {**BRONZE_SCHEMAS, MEMBERS: MEMBERS_BRONZE_SCHEMA}.items()}
+    schemas |= {f"silver.{feed}": _silver_schema(spark, feed) for feed in (PROVIDERS, DIAGNOSIS)}
+    create_tables(spark, lake, schemas | {f"ops.silver_{MEMBERS}": _silver_schema(spark, MEMBERS)})
+    for feed in CLAIM_FEEDS:
+        if not spark.catalog.tableExists(f"ops.silver_{feed}"):
+            register_buckets(spark, f"ops.silver_{feed}", lake.silver(feed), _silver_schema(spark, feed))
+    _serve_silver(spark)
+
+
+def _serve_silver(spark: SparkSession) -> None:
+    """Silver views for ordinary readers over the tables in ``ops``: claims whole, members masked."""
+    for feed, spec in CLAIM_FEEDS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW silver.{feed} AS SELECT {', '.join(spec.columns)} FROM ops.silver_{feed}")
+    register_mask_functions(spark, "ops")
+    masks = {"dob": "ops.mask_dob(dob, false) AS dob", "email": "ops.mask_email(email, false) AS email"}
+    spark.sql(f"CREATE OR REPLACE VIEW silver.{MEMBERS} AS SELECT {', '.join(masks.get(c, c) for c in mb.SILVER_COLUMNS)} "
+              f"FROM ops.silver_{MEMBERS}")
 
 
 def serve_masked_members(spark: SparkSession, lake: Lake, view: str = "masked_members",
@@ -346,18 +375,13 @@ def register_lake(spark: SparkSession, lake: Lake) -> None:
     for feed in schemas:
         if read_bronze(spark, lake.bronze(feed), schemas[feed]) is not None:
             register_table(spark, f"bronze.{feed}", lake.bronze(feed))
-    for feed in (PROVIDERS, DIAGNOSIS):
+    for name, feed in ((f"silver.{PROVIDERS}", PROVIDERS), (f"silver.{DIAGNOSIS}", DIAGNOSIS), (f"ops.silver_{MEMBERS}", MEMBERS)):
         _silver(spark, lake, feed)
-        register_table(spark, f"silver.{feed}", current_snapshot(spark, lake.silver(feed)))
+        register_table(spark, name, current_snapshot(spark, lake.silver(feed)))
     for feed, spec in CLAIM_FEEDS.items():
         stored = _silver(spark, lake, feed).select(*spec.columns)
         register_buckets(spark, f"ops.silver_{feed}", lake.silver(feed), stored.schema)
-        spark.sql(f"CREATE OR REPLACE VIEW silver.{feed} AS SELECT {', '.join(spec.columns)} FROM ops.silver_{feed}")
-    register_mask_functions(spark, "ops")
-    masks = {"dob": "ops.mask_dob(dob, false) AS dob", "email": "ops.mask_email(email, false) AS email"}
-    _silver(spark, lake, MEMBERS)
-    spark.sql(f"CREATE OR REPLACE VIEW silver.{MEMBERS} AS SELECT {', '.join(masks.get(c, c) for c in mb.SILVER_COLUMNS)} "
-              f"FROM parquet.`{current_snapshot(spark, lake.silver(MEMBERS))}`")
+    _serve_silver(spark)
     for name, query in GOLD_VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS {query}")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,9 +18,11 @@ EVENT_FIELDS = {
     "ClaimDate": "claim_date", "Amount": "amount", "Status": "status",
     "ICD10Codes": "icd10_codes", "CPTCodes": "cpt_codes", "EventTimestamp": "event_timestamp",
 }
-# The amount is read as an exact decimal and rounded to cents once.
+# The amount keeps its JSON type, so that a number can be told from text.
 EVENT_SCHEMA = T.StructType(
-    [T.StructField(k, T.DecimalType(38, 18) if k == "Amount" else T.StringType()) for k in EVENT_FIELDS])
+    [T.StructField(k, T.VariantType() if k == "Amount" else T.StringType()) for k in EVENT_FIELDS])
+# A second object put behind each line: only one complete object leaves exactly these two.
+_END_MARK = "\u0001end"
 SILVER_COLUMNS = list(EVENT_FIELDS.values()) + ["_source_file", "_ingest_ts"]
 KEY = "claim_id"
 VERSION = "event_timestamp"
@@ -33,15 +35,32 @@ def bronze_from_source(raw: DataFrame) -> DataFrame:
                       F.col("landed_at").alias("_ingest_ts"))
 
 
+def one_json_object(line: Column, schema: T.StructType, text_field: str) -> Column:
+    """The line as ``schema`` if it is one complete JSON object, else NULL.
+
+    The line and a marked object are read as one list, which shows text before
+    or behind the object, a second object and brackets that close too early.
+    ``text_field`` is a text field of ``schema`` for the mark.
+    """
+    mark = F.to_json(F.struct(F.lit(_END_MARK).alias(text_field)))
+    items = F.from_json(F.concat(F.lit("["), line, F.lit(","), mark, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when((F.size(items) == 2) & (items[1][text_field] == _END_MARK), items[0])
+
+
+def json_number(value: Column) -> Column:
+    """A JSON number rounded half away from zero to cents; NULL for text and all else."""
+    numeric = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    exact = F.try_variant_get(value, "$", "decimal(38,18)")
+    return F.when(numeric, F.coalesce(exact, F.try_variant_get(value, "$", "decimal(38,2)")).try_cast("decimal(18,2)"))
+
+
 def parse_claim_events(bronze: DataFrame) -> DataFrame:
     """One typed row per line; a line that is not one JSON object gives NULLs.
 
     Codes are split but not re-cased; the amount is the JSON number rounded
     half away from zero to cents; timestamps keep microseconds.
     """
-    # Within brackets a line must be a list of exactly one object: trailing text or a second object shows.
-    lines = F.from_json(F.concat(F.lit("["), "raw_json", F.lit("]")), T.ArrayType(EVENT_SCHEMA), {"allowSingleQuotes": "false"})
-    parsed = F.when(F.size(lines) == 1, lines[0])
+    parsed = one_json_object(F.col("raw_json"), EVENT_SCHEMA, "ClaimID")
     # The parsed struct leaves through a one-element generator: filters on
     # the typed fields (such as the rule results) cannot be pushed below it,
     # so each line is parsed once instead of once per referenced field.
@@ -55,7 +74,7 @@ def parse_claim_events(bronze: DataFrame) -> DataFrame:
         field("MemberID").alias("member_id"),
         field("ProviderID").alias("provider_id"),
         parse_iso_date(field("ClaimDate")).alias("claim_date"),
-        field("Amount").try_cast("decimal(18,2)").alias("amount"),
+        json_number(field("Amount")).alias("amount"),
         F.upper(field("Status")).alias("status"),
         split_codes(field("ICD10Codes")).alias("icd10_codes"),
         split_codes(field("CPTCodes")).alias("cpt_codes"),

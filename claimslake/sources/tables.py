@@ -227,19 +227,29 @@ def register_buckets(spark: SparkSession, name: str, table: str, schema: StructT
     """Point partitioned catalog table ``name`` at the newest version of each bucket.
 
     A claim lives in one bucket, so a reader never meets two versions of it
-    while the buckets move on one by one.
+    while the buckets move on one by one.  Buckets that ``table`` lacks, for
+    instance those of another lake, leave the catalog.
     """
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {BUCKET} INT) USING parquet "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}, {BUCKET} INT) USING parquet "
               f"PARTITIONED BY ({BUCKET}) LOCATION '{table}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{table}'")
     versions = bucket_versions(spark, table)
-    places = " ".join(f"PARTITION ({BUCKET} = {b}) LOCATION '{path}'" for b, path in versions.items())
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
-    for b, path in versions.items():
-        spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET} = {b}) SET LOCATION '{path}'")
+    known = {int(row[0].split("=")[1]) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    gone = ", ".join(f"PARTITION ({BUCKET} = {b})" for b in sorted(known - versions.keys()))
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP {gone}")
+    new = " ".join(f"PARTITION ({BUCKET} = {b}) LOCATION '{path}'" for b, path in versions.items() if b not in known)
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD {new}")
+    for b in known & versions.keys():
+        spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET} = {b}) SET LOCATION '{versions[b]}'")
     spark.sql(f"REFRESH TABLE {name}")
 
 
+def _column_list(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
     """One row per table or view ``schema.name``: its column types in order, and its rows."""
     def described(name: str) -> DataFrame:
@@ -274,17 +284,17 @@ def write_quarantine(rejected: DataFrame, table: str, audit_ts: Column, batch_id
         write_batch_partition(stamped, table, batch_id)
 
 
-def create_tables(spark: SparkSession, lake: Lake, bronze_schemas: dict[str, StructType]) -> None:
-    """Idempotently declare the layers and the typed bronze tables.
+def create_tables(spark: SparkSession, lake: Lake, schemas: dict[str, StructType]) -> None:
+    """Idempotently declare the layers and typed Parquet tables, named ``layer.feed``.
 
-    Each bronze table is a Parquet table at its lake path; declaring it
-    again, also from a later session, changes nothing.
+    Each table is empty until its first refresh; declaring it again, also from
+    a later session, changes nothing.
     """
     create_namespaces(spark, lake)
-    for feed, schema in bronze_schemas.items():
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS bronze.{feed} ({cols}) USING parquet "
-                  f"LOCATION '{lake.bronze(feed)}'")
+    for name, schema in schemas.items():
+        layer, feed = name.split(".")
+        place = lake.bronze(feed) if layer == "bronze" else f"{lake.root}/catalog/{layer}/{feed}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) USING parquet LOCATION '{place}'")
 
 
 def register_views(frames: dict[str, DataFrame]) -> None:

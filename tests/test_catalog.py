@@ -28,6 +28,8 @@ def test_catalog_serves_stored_tables_and_follows_them(spark, scratch):
                        {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, 'CAST("MemberID" AS VARCHAR(255))')
     jobs.members_to_database(spark.createDataFrame([member], jobs.MEMBER_FILE_SCHEMA).select(*SOURCE_FIELDS), db)
 
+    jobs.declare_lake(spark, lake)
+    declared = {name: spark.table(name).dtypes for name in jobs.SERVED[:10]}
     scored = jobs.refresh_all(spark, lake, db, dt.date(2025, 9, 1))
     assert scored.count() == 41
     rows = lambda df: Counter(map(tuple, df.collect()))
@@ -49,3 +51,11 @@ def test_catalog_serves_stored_tables_and_follows_them(spark, scratch):
     listed = {(r["schema_name"], r["object_name"]): r for r in jobs.served_tables(spark).collect()}
     assert len(listed) == 13 and listed["silver", "claims_batch"]["row_count"] == 41
     assert "amount decimal(18,2)" in listed["silver", "claims_batch"]["column_types"]
+    assert {name: spark.table(name).dtypes for name in jobs.SERVED[:10]} == declared
+
+    # another, smaller lake takes over: nothing of the first one stays visible
+    small = Lake(f"{scratch}/small")
+    _write(f"{small.landing(jobs.CLAIMS_BATCH)}/f1.csv", [HEADER, _row("C7")])
+    jobs.refresh_all(spark, small, db, dt.date(2025, 9, 1))
+    assert [r["claim_id"] for r in spark.table("silver.claims_batch").collect()] == ["C7"]
+    assert spark.table("silver.claims_stream").count() == 0
