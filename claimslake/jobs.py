@@ -24,7 +24,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,7 @@ from claimslake.sources.tables import (
     BUCKET, Lake, append_table, create_tables, current_snapshot, describe_tables, publish_buckets, publish_snapshot,
     read_batches, read_bronze, read_snapshot, register_buckets, register_table, register_views, write_quarantine)
 from claimslake.streaming.drain import drain_batches, drain_to_bronze
+from claimslake.streaming.history import audit_trail, raise_alerts, read_history
 from claimslake.streaming.incremental import DEFAULT_BUCKETS, ClaimFeed, apply_batch, folded_summary
 
 CLAIMS_BATCH = "claims_batch"
@@ -182,8 +183,14 @@ def summary_deltas_path(lake: Lake, feed: str) -> str:
     return f"{lake.root}/ops/provider_monthly_summary_deltas/{feed}"
 
 
+def history_path(lake: Lake, feed: str) -> str:
+    """Where a claim feed records every version that enters silver."""
+    return f"{lake.root}/ops/silver_history/{feed}"
+
+
 def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.datetime | None = None,
-                     max_files_per_batch: int | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
+                     max_files_per_batch: int | None = None, buckets: int = DEFAULT_BUCKETS,
+                     keep_history: bool = False, steps: list[Column] | None = None) -> None:
     """Quarantine and upsert the bronze rows added since the last batch.
 
     Each batch also records how it changes the monthly provider summary,
@@ -192,6 +199,10 @@ def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.da
     whose versions then fall into different batches keeps the newest one,
     ties going to the version applied first).  ``buckets`` is the number of
     key-hash buckets of a new silver table; a batch rewrites those it touches.
+
+    With ``keep_history`` every version that enters silver is recorded, which
+    audit trails, alerts, freshness reports and restores read.  A batch of
+    several files is then taken file by file, or in the given ``steps``.
     """
     spec = CLAIM_FEEDS[feed]
     _ensure_dir(spark, lake.bronze(feed))
@@ -202,7 +213,7 @@ def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.da
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spec, batch, lake.silver(feed), lake.quarantine(feed), batch_id, audit_ts,
-                    summary_deltas_path(lake, feed), buckets)
+                    summary_deltas_path(lake, feed), buckets, history_path(lake, feed) if keep_history else None, steps)
 
     drain_batches(stream, handle, lake.checkpoint(f"{feed}_silver"))
     if read_snapshot(spark, lake.silver(feed)) is None:
@@ -284,6 +295,51 @@ def refresh_diagnosis(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime |
                               [dg.KEY], audit_ts)
 
 
+# ---- history of silver claims --------------------------------------------------
+
+#: How gold and reports name the claim feeds.
+CLAIM_FEED_NAMES = {CLAIMS_BATCH: gold.FEED_BATCH, CLAIMS_STREAM: gold.FEED_EVENTS}
+
+
+def claim_history(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
+    """Every version of a feed's claims that entered silver, for feeds applied with ``keep_history``."""
+    return read_history(spark, history_path(lake, feed))
+
+
+def claim_audit_trail(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every state that each silver claim of both feeds ever had."""
+    trails = [audit_trail(claim_history(spark, lake, feed), name, CLAIM_FEEDS[feed].key) for feed, name in CLAIM_FEED_NAMES.items()]
+    return trails[0].unionByName(trails[1])
+
+
+def raise_fraud_alerts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Alert once to every claim that new batches made high-risk; returns all alerts so far."""
+    parts = []
+    for feed, name in CLAIM_FEED_NAMES.items():
+        alerts = f"{lake.root}/gold/fraud_alerts/{feed}"
+        raise_alerts(spark, history_path(lake, feed), alerts, name, CLAIM_FEEDS[feed].key)
+        parts.append(read_batches(spark, alerts))
+    parts = [part for part in parts if part is not None]
+    if not parts:
+        raise RuntimeError("no claim batches with a history applied yet")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def claim_freshness(spark: SparkSession, lake: Lake, schedule: list[Column]) -> DataFrame:
+    """Per landed claim file, when the run of ``schedule`` applied it, the delay, and how many of its rows entered silver."""
+    reports = []
+    for feed, name in ((CLAIMS_BATCH, "claims_batch"), (CLAIMS_STREAM, "claim_events")):
+        files = read_bronze(spark, lake.bronze(feed), BRONZE_SCHEMAS[feed]).select("_source_file", "_ingest_ts").distinct()
+        entered = claim_history(spark, lake, feed).groupBy("_source_file", "_ingest_ts").agg(F.count(F.lit(1)).alias("applied_rows"))
+        applied_at = schedule[0]
+        delay = (F.unix_micros(applied_at) - F.unix_micros("_ingest_ts")).cast("decimal(18,0)") / 1_000_000
+        reports.append(files.join(entered, ["_source_file", "_ingest_ts"], "left").select(
+            F.lit(name).alias("feed"), F.col("_source_file").alias("source_file"), F.col("_ingest_ts").alias("landed_at"),
+            applied_at.alias("applied_at"), delay.cast("decimal(18,6)").alias("delay_seconds"),
+            F.coalesce("applied_rows", F.lit(0)).alias("applied_rows")))
+    return reports[0].unionByName(reports[1])
+
+
 # ---- gold ------------------------------------------------------------------------
 
 def _silver(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:

@@ -189,6 +189,16 @@ def batch_partition_exists(spark: SparkSession, table: str, batch_id: int) -> bo
     return bool(fs.exists(p))
 
 
+def completed_batches(spark: SparkSession, table: str) -> list[int]:
+    """The ids of the batches whose folders were completely written, ascending."""
+    fs, p, _ = _fs(spark, table)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    ids = [int(name[len("batch="):]) for name in names if name.startswith("batch=")]
+    return sorted(b for b in ids if batch_partition_exists(spark, table, b))
+
+
 def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
     """All batch folders of a per-batch table, or None when there is none."""
     fs, p, _ = _fs(spark, table)
