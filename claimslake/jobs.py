@@ -38,7 +38,7 @@ from claimslake.plans import members as mb
 from claimslake.plans import providers as pv
 from claimslake.plans.gold_views import GOLD_VIEWS
 from claimslake.sources.files import file_lineage, ingest_csv, ingest_json_lines
-from claimslake.sources.jdbc import numbered_key_ranges, read_jdbc, write_jdbc
+from claimslake.sources.jdbc import numbered_key_ranges, publish_tables, read_jdbc, write_jdbc
 from claimslake.sources.tables import (
     BUCKET, Lake, append_table, create_tables, current_snapshot, describe_tables, publish_buckets, publish_snapshot,
     read_batches, read_bronze, read_snapshot, register_buckets, register_table, register_views, write_quarantine)
@@ -374,6 +374,11 @@ def provider_monthly_summary_incremental(spark: SparkSession, lake: Lake) -> Dat
     return gold.summary_from_groups(groups, read_snapshot(spark, lake.silver(PROVIDERS)))
 
 
+def gold_to_reporting_database(claims: DataFrame, summary: DataFrame, url: str, properties: dict[str, str]) -> None:
+    """Load the fraud-scored claims and the provider summary for reports, replacing the last load in one step."""
+    publish_tables({"claims_with_fraud_score": claims, "provider_monthly_summary": summary}, url, properties)
+
+
 MEMBERS_BRONZE_SCHEMA = T.StructType([
     T.StructField(c, T.TimestampType() if c in ("dob", "effective_date", "last_updated", "_ingest_ts")
                   else T.BooleanType() if c == "is_active" else T.StringType())
