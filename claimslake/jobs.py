@@ -23,6 +23,7 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,16 @@ from claimslake.plans import gold
 from claimslake.plans import members as mb
 from claimslake.plans import providers as pv
 from claimslake.plans.gold_views import GOLD_VIEWS
+from claimslake.plans.reviews import member_snapshot_changes
 from claimslake.sources.files import file_lineage, ingest_csv, ingest_json_lines
 from claimslake.sources.jdbc import numbered_key_ranges, publish_tables, read_jdbc, write_jdbc
 from claimslake.sources.tables import (
-    BUCKET, Lake, append_table, create_tables, current_snapshot, describe_tables, publish_buckets, publish_snapshot,
-    read_batches, read_bronze, read_snapshot, register_buckets, register_table, register_views, write_quarantine)
+    BUCKET, Lake, append_table, bucket_count, bucket_of, create_tables, current_snapshot, describe_tables, publish_buckets,
+    publish_snapshot, read_batches, read_bronze, read_snapshot, register_buckets, register_table, register_views, write_quarantine)
 from claimslake.streaming.drain import drain_batches, drain_to_bronze
-from claimslake.streaming.history import audit_trail, raise_alerts, read_history
-from claimslake.streaming.incremental import DEFAULT_BUCKETS, ClaimFeed, apply_batch, folded_summary
+from claimslake.streaming.history import (
+    as_of, audit_trail, numbered_runs, raise_alerts, read_history, rebuilt_versions, record_rejects, snapshot_counts)
+from claimslake.streaming.incremental import DEFAULT_BUCKETS, ClaimFeed, apply_again, apply_batch, folded_summary
 
 CLAIMS_BATCH = "claims_batch"
 CLAIMS_STREAM = "claims_stream"
@@ -176,6 +179,11 @@ def members_database_to_bronze(spark: SparkSession, lake: Lake, db: Database,
     return spark.read.parquet(lake.bronze(MEMBERS)).filter(F.col("_ingest_ts") == ts)
 
 
+def member_changes(spark: SparkSession, lake: Lake) -> DataFrame:
+    """What changed for members between the database snapshots in bronze."""
+    return member_snapshot_changes(mb.clean_members(read_bronze(spark, lake.bronze(MEMBERS), MEMBERS_BRONZE_SCHEMA)))
+
+
 # ---- bronze to silver ----------------------------------------------------------
 
 def summary_deltas_path(lake: Lake, feed: str) -> str:
@@ -340,6 +348,73 @@ def claim_freshness(spark: SparkSession, lake: Lake, schedule: list[Column]) ->
     return reports[0].unionByName(reports[1])
 
 
+def restore_silver_claims(spark: SparkSession, lake: Lake, moment: dt.datetime) -> None:
+    """Put the silver claims of both feeds back to how they stood at ``moment``, as a new version of each table.
+
+    Needs feeds applied with ``keep_history``.  Bronze, quarantine and earlier
+    silver versions stay; :func:`reapply_claims` goes forward again.
+    """
+    for feed, spec in CLAIM_FEEDS.items():
+        past = as_of(claim_history(spark, lake, feed), spec.key, _lit_ts(moment)).select(*spec.columns)
+        buckets = bucket_count(spark, lake.silver(feed))
+        publish_buckets(past.withColumn(BUCKET, bucket_of(F.col(spec.key), buckets)), lake.silver(feed), buckets, whole=True)
+
+
+def reapply_claims(spark: SparkSession, lake: Lake, since: dt.datetime) -> None:
+    """Apply the claim files that landed after ``since`` once more, after a restore to that moment."""
+    for feed, spec in CLAIM_FEEDS.items():
+        later = read_bronze(spark, lake.bronze(feed), BRONZE_SCHEMAS[feed]).where(F.col("_ingest_ts") > _lit_ts(since))
+        apply_again(spec, later, lake.silver(feed))
+
+
+def _validated_dimensions(spark: SparkSession, lake: Lake, as_of_date: dt.date | None) -> dict:
+    """Per dimension feed: its checked bronze rows, plan module and the column that dates a row's run."""
+    members = read_bronze(spark, lake.bronze(MEMBERS), MEMBERS_BRONZE_SCHEMA)
+    providers, diagnosis = (read_bronze(spark, lake.bronze(feed), BRONZE_SCHEMAS[feed]) for feed in (PROVIDERS, DIAGNOSIS))
+    return {MEMBERS: (mb.validate_members(mb.clean_members(members), as_of_date), mb),
+            PROVIDERS: (pv.validate_providers(pv.flatten_providers(pv.parse_providers(providers))), pv),
+            DIAGNOSIS: (dg.validate_diagnosis(dg.clean_diagnosis(diagnosis)), dg)}
+
+
+def _schedule(feed: str, schedule: list[Column]) -> list[Column]:
+    """Members are read from the database by each run itself, files wait for the next run of ``schedule``."""
+    return [F.col("_ingest_ts")] if feed == MEMBERS else schedule
+
+
+def silver_snapshots(spark: SparkSession, lake: Lake, schedule: list[Column], as_of_date: dt.date | None = None) -> DataFrame:
+    """Per feed and run of ``schedule``: the rows of silver after it, and how many it added or changed.
+
+    Claims come from the history kept with ``keep_history`` in the same
+    ``schedule``; the other feeds' history follows from bronze.
+    """
+    reports = []
+    for feed, name in ((CLAIMS_BATCH, "claims_batch"), (CLAIMS_STREAM, "claim_events")):
+        runs = numbered_runs(read_bronze(spark, lake.bronze(feed), BRONZE_SCHEMAS[feed]), schedule)
+        reports.append(snapshot_counts(claim_history(spark, lake, feed), runs, name))
+    for feed, (validated, plan) in _validated_dimensions(spark, lake, as_of_date).items():
+        valid, _ = split_valid(validated)
+        steps = _schedule(feed, schedule)
+        entries = rebuilt_versions(valid, plan.SILVER_COLUMNS, plan.KEY, plan.newest_first(valid), steps)
+        reports.append(snapshot_counts(entries, numbered_runs(validated, steps), feed))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def quarantine_history(spark: SparkSession, lake: Lake, schedule: list[Column], as_of_date: dt.date | None = None) -> DataFrame:
+    """Record the rejects of runs not recorded yet, for all feeds, and return those of every run so far."""
+    validated = {feed: (spec.validated(spec.typed(read_bronze(spark, lake.bronze(feed), BRONZE_SCHEMAS[feed]))), spec.key)
+                 for feed, spec in CLAIM_FEEDS.items()}
+    validated |= {feed: (rows, plan.KEY) for feed, (rows, plan) in _validated_dimensions(spark, lake, as_of_date).items()}
+    reports = []
+    for feed, (rows, key) in validated.items():
+        log = f"{lake.root}/ops/quarantine_history/{feed}"
+        record_rejects(rows, key, _schedule(feed, schedule), log)
+        name = "claim_events" if feed == CLAIMS_STREAM else feed
+        recorded = read_batches(spark, log)
+        if recorded is not None:
+            reports.append(recorded.select(F.lit(name).alias("feed"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # ---- gold ------------------------------------------------------------------------
 
 def _silver(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimslake.operators.rules import Rule, apply_rules, split_valid
@@ -45,11 +45,15 @@ def validate_diagnosis(clean: DataFrame) -> DataFrame:
     return apply_rules(clean, diagnosis_rules())
 
 
+def newest_first(valid: DataFrame) -> list[Column]:
+    """The order in which the first valid row of a key is the one that silver keeps."""
+    return [F.col("_ingest_ts").desc_nulls_last(), F.col("description").asc_nulls_last(),
+            F.col("_source_file").asc_nulls_last()]
+
+
 def latest_diagnosis(valid: DataFrame) -> DataFrame:
     """One row per code: latest landing, then smallest description and file."""
-    order = [F.col("_ingest_ts").desc_nulls_last(), F.col("description").asc_nulls_last(),
-             F.col("_source_file").asc_nulls_last()]
-    return latest_per_key(valid, [KEY], order)
+    return latest_per_key(valid, [KEY], newest_first(valid))
 
 
 def silver_diagnosis(raw: DataFrame) -> DataFrame:

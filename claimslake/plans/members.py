@@ -101,10 +101,14 @@ def validate_members(clean: DataFrame, as_of: dt.date | Column | None = None) ->
     return apply_rules(clean, member_rules(as_of))
 
 
+def newest_first(valid: DataFrame) -> list[Column]:
+    """The order in which the first valid row of a key is the one that silver keeps."""
+    return [F.col(VERSION).desc_nulls_last(), *ascending_columns(valid)]
+
+
 def latest_members(valid: DataFrame) -> DataFrame:
     """One row per member: newest version, then the smallest row."""
-    order = [F.col(VERSION).desc_nulls_last(), *ascending_columns(valid)]
-    return latest_per_key(valid, [KEY], order)
+    return latest_per_key(valid, [KEY], newest_first(valid))
 
 
 def masked(df: DataFrame, privileged: bool | Column = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,12 +100,16 @@ def validate_providers(flat: DataFrame) -> DataFrame:
     return apply_rules(flat, provider_rules())
 
 
+def newest_first(valid: DataFrame) -> list[Column]:
+    """The order in which the first valid row of a key is the one that silver keeps."""
+    return [F.col(VERSION).desc_nulls_last(), F.col("_ingest_ts").desc_nulls_last(),
+            F.col("specialty_pos").asc_nulls_last(), F.col("location_pos").asc_nulls_last(),
+            *ascending_columns(valid)]
+
+
 def latest_providers(valid: DataFrame) -> DataFrame:
     """One row per provider: newest version and landing, first positions."""
-    order = [F.col(VERSION).desc_nulls_last(), F.col("_ingest_ts").desc_nulls_last(),
-             F.col("specialty_pos").asc_nulls_last(), F.col("location_pos").asc_nulls_last(),
-             *ascending_columns(valid)]
-    return latest_per_key(valid, [KEY], order).select(*SILVER_COLUMNS)
+    return latest_per_key(valid, [KEY], newest_first(valid)).select(*SILVER_COLUMNS)
 
 
 def silver_providers(raw: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ LAYERS = ("bronze", "silver", "gold", "ops")
 _SNAPSHOT = "snapshot="
 _VERSION = "v="
 _BUCKETS = "_buckets="
+_WHOLE = "_whole="  # marks a version that replaces all buckets
 BUCKET = "bucket"
 # Landing folder of each file feed, relative to the lake root.
 LANDING_DIRS = {
@@ -120,6 +121,8 @@ def bucket_versions(spark: SparkSession, table: str) -> dict[int, str]:
                 if st.getPath().getName().startswith(_VERSION) and fs.exists(Path(st.getPath(), "_SUCCESS"))]
     current: dict[int, str] = {}
     for version in sorted(versions, key=lambda v: int(v.getName()[len(_VERSION):])):
+        if fs.exists(Path(p, _WHOLE + version.getName()[len(_VERSION):])):
+            current = {}
         for st in fs.listStatus(version):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(f"{BUCKET}="):
@@ -139,9 +142,10 @@ def bucket_count(spark: SparkSession, table: str) -> int | None:
     return None
 
 
-def publish_buckets(df: DataFrame, table: str, buckets: int) -> str:
+def publish_buckets(df: DataFrame, table: str, buckets: int, whole: bool = False) -> str:
     """Write the rows of ``df`` (with a ``bucket`` column) as the next version
-    of each bucket they fall in; other buckets keep their current version.
+    of each bucket they fall in; other buckets keep their current version, or
+    become empty if ``df`` is the ``whole`` table.
 
     The table records its bucket count on the first write, and a write with
     another count is refused, so a key never lives in two buckets.  A
@@ -158,10 +162,12 @@ def publish_buckets(df: DataFrame, table: str, buckets: int) -> str:
     numbers = [int(st.getPath().getName()[len(_VERSION):]) for st in fs.listStatus(p)
                if st.getPath().getName().startswith(_VERSION)] if fs.exists(p) else []
     path = f"{table}/{_VERSION}{(max(numbers) + 1 if numbers else 1):08d}"
+    if whole:
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{table}/{_WHOLE}{path[-8:]}"))
     # Adaptive execution splits a large bucket over as many tasks as its size asks for.
     df.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    if not numbers and not [st for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)) if st.isDirectory()]:
-        # a new table without rows: keep the shape so that readers find the columns
+    if (whole or not numbers) and not [st for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)) if st.isDirectory()]:
+        # a table without rows: keep the shape so that readers find the columns
         df.drop(BUCKET).write.mode("overwrite").parquet(f"{path}/{BUCKET}=0")
     return path
 

@@ -31,6 +31,7 @@ from claimslake.plans import gold
 from claimslake.plans import members as mb
 from claimslake.plans import providers as pv
 from claimslake.plans import reports as rp
+from claimslake.plans import reviews as rv
 
 RUN_TIME_CONF = "spark.claimslake.runTime"
 # Logical run time used when neither the caller nor the session gives one.
@@ -418,3 +419,25 @@ def claim_lifecycle_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims per first and final status of their valid events."""
     valid, _ = split_valid(validate_claim_events(spark, tables_dir))
     return rp.claim_lifecycle_paths(valid)
+
+
+# ---- work lists and reviews ------------------------------------------------
+
+def unresolved_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims that were rejected and never reached silver, with reasons and providers."""
+    return rv.unresolved_rejections(validate_claims_batch(spark, tables_dir), validate_claim_events(spark, tables_dir))
+
+
+def claim_event_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that claim event lines carry beyond the agreed ones, or lack."""
+    return rv.claim_event_schema_drift(ce.bronze_from_source(read_table(spark, tables_dir, "claim_events")))
+
+
+def services_billed_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same procedure for one member, provider and day under several claims."""
+    return rv.services_billed_twice(silver_claims_batch(spark, tables_dir))
+
+
+def claims_before_coverage(spark: SparkSession, tables_dir: str, run: dt.datetime | None = None) -> DataFrame:
+    """Claims for treatment before the member's coverage began."""
+    return rv.claims_before_coverage(unify_claims(spark, tables_dir), validate_members(spark, tables_dir, run))

@@ -3,7 +3,7 @@
 import pytest
 
 from claimslake import views
-from claimslake.plans import claim_events, claims_batch, diagnosis, gold, members, providers, reports
+from claimslake.plans import claim_events, claims_batch, diagnosis, gold, members, providers, reports, reviews
 from tests.oracle import compare
 
 CASES = {
@@ -60,6 +60,10 @@ CASES = {
     "claims_by_region_month": reports.CLAIMS_BY_REGION_MONTH_SQL,
     "claim_status_by_feed": reports.CLAIM_STATUS_BY_FEED_SQL,
     "claim_lifecycle_paths": reports.CLAIM_LIFECYCLE_PATHS_SQL,
+    "unresolved_rejections": reviews.UNRESOLVED_REJECTIONS_SQL,
+    "claim_event_schema_drift": reviews.CLAIM_EVENT_SCHEMA_DRIFT_SQL,
+    "services_billed_twice": reviews.SERVICES_BILLED_TWICE_SQL,
+    "claims_before_coverage": reviews.CLAIMS_BEFORE_COVERAGE_SQL,
 }
 
 
