@@ -46,7 +46,8 @@ from claimslake.sources.tables import (
     publish_snapshot, read_batches, read_bronze, read_snapshot, register_buckets, register_table, register_views, write_quarantine)
 from claimslake.streaming.drain import drain_batches, drain_to_bronze
 from claimslake.streaming.history import (
-    as_of, audit_trail, numbered_runs, raise_alerts, read_history, rebuilt_versions, record_rejects, snapshot_counts)
+    as_of, audit_trail, by_file, entering_versions, numbered_runs, raise_alerts, read_history, rebuilt_versions,
+    record_rejects, snapshot_counts)
 from claimslake.streaming.incremental import DEFAULT_BUCKETS, ClaimFeed, apply_again, apply_batch, folded_summary
 
 CLAIMS_BATCH = "claims_batch"
@@ -309,9 +310,15 @@ def refresh_diagnosis(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime |
 CLAIM_FEED_NAMES = {CLAIMS_BATCH: gold.FEED_BATCH, CLAIMS_STREAM: gold.FEED_EVENTS}
 
 
+def _history_schema(spark: SparkSession, feed: str) -> T.StructType:
+    spec = CLAIM_FEEDS[feed]
+    nothing = spark.createDataFrame([], _silver_schema(spark, feed))
+    return entering_versions(nothing, None, spec.key, spec.version, by_file()).schema
+
+
 def claim_history(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
     """Every version of a feed's claims that entered silver, for feeds applied with ``keep_history``."""
-    return read_history(spark, history_path(lake, feed))
+    return read_history(spark, history_path(lake, feed), _history_schema(spark, feed))
 
 
 def claim_audit_trail(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -325,7 +332,7 @@ def raise_fraud_alerts(spark: SparkSession, lake: Lake) -> DataFrame:
     parts = []
     for feed, name in CLAIM_FEED_NAMES.items():
         alerts = f"{lake.root}/gold/fraud_alerts/{feed}"
-        raise_alerts(spark, history_path(lake, feed), alerts, name, CLAIM_FEEDS[feed].key)
+        raise_alerts(spark, history_path(lake, feed), _history_schema(spark, feed), alerts, name, CLAIM_FEEDS[feed].key)
         parts.append(read_batches(spark, alerts))
     parts = [part for part in parts if part is not None]
     if not parts:
