@@ -22,8 +22,8 @@ import datetime as dt
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +42,13 @@ from claimslake.plans.reviews import member_snapshot_changes
 from claimslake.sources.files import file_lineage, ingest_csv, ingest_json_lines
 from claimslake.sources.jdbc import numbered_key_ranges, publish_tables, read_jdbc, write_jdbc
 from claimslake.sources.tables import (
-    BUCKET, Lake, append_table, bucket_count, bucket_of, create_tables, current_snapshot, describe_tables, publish_buckets,
+    BUCKET, Lake, append_table, bucket_count, bucket_of, completed_batches, create_tables, current_snapshot, describe_tables, publish_buckets,
     publish_snapshot, read_batches, read_bronze, read_snapshot, register_buckets, register_table, register_views, write_quarantine)
 from claimslake.streaming.drain import drain_batches, drain_to_bronze
 from claimslake.streaming.history import (
     as_of, audit_trail, by_file, entering_versions, numbered_runs, raise_alerts, read_history, rebuilt_versions,
     record_rejects, snapshot_counts)
-from claimslake.streaming.incremental import DEFAULT_BUCKETS, ClaimFeed, apply_again, apply_batch, folded_summary
+from claimslake.streaming.incremental import DEFAULT_BUCKETS, ClaimFeed, apply_again, apply_batch, apply_released, folded_summary
 
 CLAIMS_BATCH = "claims_batch"
 CLAIMS_STREAM = "claims_stream"
@@ -192,6 +192,11 @@ def summary_deltas_path(lake: Lake, feed: str) -> str:
     return f"{lake.root}/ops/provider_monthly_summary_deltas/{feed}"
 
 
+def released_deltas_path(lake: Lake, feed: str) -> str:
+    """Where rows released from quarantine record their monthly-summary changes."""
+    return f"{lake.root}/ops/provider_monthly_summary_releases/{feed}"
+
+
 def history_path(lake: Lake, feed: str) -> str:
     """Where a claim feed records every version that enters silver."""
     return f"{lake.root}/ops/silver_history/{feed}"
@@ -213,7 +218,7 @@ def apply_new_claims(spark: SparkSession, lake: Lake, feed: str, audit_ts: dt.da
     audit trails, alerts, freshness reports and restores read.  A batch of
     several files is then taken file by file, or in the given ``steps``.
     """
-    spec = CLAIM_FEEDS[feed]
+    spec = claim_feed(spark, lake, feed)
     _ensure_dir(spark, lake.bronze(feed))
     reader = spark.readStream.schema(BRONZE_SCHEMAS[feed])
     if max_files_per_batch:
@@ -304,6 +309,60 @@ def refresh_diagnosis(spark: SparkSession, lake: Lake, ingest_ts: dt.datetime |
                               [dg.KEY], audit_ts)
 
 
+# ---- relaxed claim rules ---------------------------------------------------------
+
+_RELAXED = T.StructType([
+    T.StructField("feed", T.StringType()), T.StructField("release", T.IntegerType()),
+    T.StructField("statuses", T.ArrayType(T.StringType())),
+    T.StructField("last_batch", T.IntegerType()), T.StructField("rejects", T.StringType())])
+
+
+def _relaxed_rules(spark: SparkSession, lake: Lake) -> dict:
+    """Per claim feed, what :func:`accept_claim_statuses` last decided."""
+    path = current_snapshot(spark, f"{lake.root}/ops/relaxed_claim_rules")
+    return {r["feed"]: r for r in spark.read.schema(_RELAXED).parquet(path).collect()} if path else {}
+
+
+def claim_feed(spark: SparkSession, lake: Lake, feed: str) -> ClaimFeed:
+    """How a claim feed is checked in ``lake``, with all statuses accepted there."""
+    spec, relaxed = CLAIM_FEEDS[feed], _relaxed_rules(spark, lake).get(feed)
+    return replace(spec, validated=partial(spec.validated, statuses=relaxed["statuses"])) if relaxed else spec
+
+
+def rejected_claims(spark: SparkSession, lake: Lake, feed: str) -> DataFrame | None:
+    """The quarantined rows of a claim feed under the rules in force, or None before its first batch."""
+    table, relaxed = lake.quarantine(feed), _relaxed_rules(spark, lake).get(feed)
+    if relaxed is None:
+        return read_batches(spark, table)
+    later = [f"{table}/batch={b:010d}" for b in completed_batches(spark, table) if b > relaxed["last_batch"]]
+    paths = [*filter(None, [relaxed["rejects"]]), *later]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def accept_claim_statuses(spark: SparkSession, lake: Lake, statuses: list[str]) -> None:
+    """Accept further claim statuses, in quarantined rows as well as in files that land later.
+
+    Quarantined rows are checked again.  Those that now pass compete for their
+    claims' places in silver, the others form a new quarantine with the rules
+    that they fail now (:func:`rejected_claims`).  The new rule holds once both
+    feeds are done; after a stop, run it again.  Batches must not be applied
+    meanwhile.  The history kept for audit trails doesn't list released rows.
+    """
+    before, decided = _relaxed_rules(spark, lake), []
+    for feed, spec in CLAIM_FEEDS.items():
+        rejects, old = rejected_claims(spark, lake, feed), before.get(feed)
+        accepted = sorted({*(old["statuses"] if old else cb.VALID_STATUSES), *statuses})
+        release = old["release"] + 1 if old else 0
+        if rejects is None:  # no file has come yet
+            decided.append((feed, release, accepted, -1, None))
+            continue
+        valid, rejected = split_valid(spec.validated(rejects.drop("errors"), statuses=accepted))
+        apply_released(spec, valid, lake.silver(feed), released_deltas_path(lake, feed), release)
+        path = publish_snapshot(rejected.select(rejects.columns), f"{lake.quarantine(feed)}_rechecked")
+        decided.append((feed, release, accepted, max(completed_batches(spark, lake.quarantine(feed))), path))
+    publish_snapshot(spark.createDataFrame(decided, _RELAXED), f"{lake.root}/ops/relaxed_claim_rules")
+
+
 # ---- history of silver claims --------------------------------------------------
 
 #: How gold and reports name the claim feeds.
@@ -369,9 +428,9 @@ def restore_silver_claims(spark: SparkSession, lake: Lake, moment: dt.datetime)
 
 def reapply_claims(spark: SparkSession, lake: Lake, since: dt.datetime) -> None:
     """Apply the claim files that landed after ``since`` once more, after a restore to that moment."""
-    for feed, spec in CLAIM_FEEDS.items():
+    for feed in CLAIM_FEEDS:
         later = read_bronze(spark, lake.bronze(feed), BRONZE_SCHEMAS[feed]).where(F.col("_ingest_ts") > _lit_ts(since))
-        apply_again(spec, later, lake.silver(feed))
+        apply_again(claim_feed(spark, lake, feed), later, lake.silver(feed))
 
 
 def _validated_dimensions(spark: SparkSession, lake: Lake, as_of_date: dt.date | None) -> dict:
@@ -447,11 +506,11 @@ def provider_monthly_summary_incremental(spark: SparkSession, lake: Lake) -> Dat
     providers and merged; groups whose count falls to zero disappear.
     Equals the summary recomputed over current silver.
     """
-    parts = [read_batches(spark, summary_deltas_path(lake, f)) for f in (CLAIMS_BATCH, CLAIMS_STREAM)]
+    parts = [read_batches(spark, path(lake, f)) for f in CLAIM_FEEDS for path in (summary_deltas_path, released_deltas_path)]
     parts = [p for p in parts if p is not None]
     if not parts:
         raise RuntimeError("no claim batches applied yet")
-    deltas = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    deltas = reduce(DataFrame.unionByName, parts)
     groups = folded_summary(deltas)
     return gold.summary_from_groups(groups, read_snapshot(spark, lake.silver(PROVIDERS)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,7 @@ from claimslake.functions.parsing import parse_iso_date, parse_utc_timestamp, sp
 from claimslake.operators.rules import apply_rules, split_valid
 from claimslake.operators.shaping import evaluate_once
 from claimslake.operators.versioning import ascending_columns, latest_per_key
-from claimslake.plans.claims_batch import claim_rules
+from claimslake.plans.claims_batch import VALID_STATUSES, claim_rules
 
 # JSON keys of an event, matched exactly (case-sensitive), and their names.
 EVENT_FIELDS = {
@@ -88,9 +90,9 @@ def parse_claim_events_source(raw: DataFrame) -> DataFrame:
     return parse_claim_events(bronze_from_source(raw))
 
 
-def validate_claim_events(parsed: DataFrame) -> DataFrame:
+def validate_claim_events(parsed: DataFrame, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
     """Parsed rows plus ``errors`` (the claim rules without service date)."""
-    return apply_rules(parsed, claim_rules(with_service_date=False))
+    return apply_rules(parsed, claim_rules(with_service_date=False, statuses=statuses))
 
 
 def latest_claim_events(valid: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,14 +68,14 @@ def normalize_claims_batch(raw: DataFrame) -> DataFrame:
     return type_claims_batch(bronze_from_source(raw))
 
 
-def claim_rules(with_service_date: bool) -> list[Rule]:
-    """The claim rules in reporting order."""
+def claim_rules(with_service_date: bool, statuses: Sequence[str] = VALID_STATUSES) -> list[Rule]:
+    """The claim rules in reporting order; ``statuses`` are accepted."""
     rules = [Rule("INVALID_AMOUNT", F.col("amount") >= 0, null_fails=True)]
     if with_service_date:
         rules.append(Rule("SERVICE_AFTER_CLAIM_DATE",
                           F.col("service_date") <= F.col("claim_date"), null_fails=False))
     rules += [
-        Rule("INVALID_STATUS", F.col("status").isin(*VALID_STATUSES), null_fails=False),
+        Rule("INVALID_STATUS", F.col("status").isin(*statuses), null_fails=False),
         Rule("MISSING_MEMBERID", F.col("member_id").isNotNull()),
         Rule("MISSING_PROVIDERID", F.col("provider_id").isNotNull()),
         Rule("MISSING_ICD10_CODES", F.col("icd10_codes").isNotNull()),
@@ -83,9 +85,9 @@ def claim_rules(with_service_date: bool) -> list[Rule]:
     return rules
 
 
-def validate_claims_batch(typed: DataFrame) -> DataFrame:
+def validate_claims_batch(typed: DataFrame, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
     """Typed rows plus ``errors``, the failed claim rule codes in order."""
-    return apply_rules(typed, claim_rules(with_service_date=True))
+    return apply_rules(typed, claim_rules(with_service_date=True, statuses=statuses))
 
 
 def latest_claims_batch(valid: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 
 from claimslake import jobs
 from claimslake.plans.reviews import member_snapshot_changes
-from claimslake.sources.tables import Lake, append_table, read_snapshot
+from claimslake.sources.tables import Lake, append_table, read_batches, read_snapshot
 from claimslake.streaming.history import by_month
+from claimslake.streaming.incremental import folded_summary
 
 UTC = dt.timezone.utc
 
@@ -95,3 +96,27 @@ def test_member_changes_skip_gaps_and_compare_before_masking(spark):
         rows, "member_id string, plan_type string, email string, is_active boolean, last_updated timestamp, _ingest_ts timestamp"))
     got = sorted((r["member_id"], r["snapshot_at"].astimezone(UTC).month, r["field"], r["old_value"], r["new_value"]) for r in changes.collect())
     assert got == [("M1", 2, "email", "a*****@example.org", "a*****@example.org"), ("M1", 4, "is_active", "true", None), ("M1", 4, "plan_type", "GOLD", "BASE")]
+
+
+def test_accepted_statuses_release_rejects(spark, scratch):
+    lake, january = Lake(scratch), "2025-01-0{} 00:00:00".format
+    _land(spark, lake, ("a", january(2), "10", "PAID", 1), ("a", january(3), "11", "VOID", 1),  # newer than silver
+          ("b", january(5), "20", "PAID", 1), ("b", january(4), "21", "void", 1),              # older
+          ("c", january(1), "30", "VOID", 1), ("d", january(1), "-1", "VOID", 1),               # new; fails another rule too
+          ("e", january(1), "50", "VOID ", 1), ("f", january(1), "61", "PAID", 1), ("f", january(1), "60", "VOID", 1))  # not trimmed; a tie
+    for feed in jobs.CLAIM_FEEDS:
+        jobs.apply_new_claims(spark, lake, feed)
+    released = {"a": ("11.00", "VOID"), "b": ("20.00", "PAID"), "c": ("30.00", "VOID"), "f": ("60.00", "VOID")}
+    rejects = lambda: {r["claim_id"]: r["errors"] for r in jobs.rejected_claims(spark, lake, jobs.CLAIMS_BATCH).collect()}
+    for _ in range(2):  # again: nothing changes
+        jobs.accept_claim_statuses(spark, lake, ["VOID"])
+        assert _silver(spark, lake) == released
+        assert rejects() == {"d": ["INVALID_AMOUNT"], "e": ["INVALID_STATUS"]}
+    changes = [read_batches(spark, path(lake, jobs.CLAIMS_BATCH)) for path in (jobs.summary_deltas_path, jobs.released_deltas_path)]
+    assert {(r["status"], r["n"], str(r["s"])) for r in folded_summary(changes[0].unionByName(changes[1])).collect()} == {
+        ("PAID", 1, "20.00"), ("VOID", 3, "101.00")}
+
+    _land(spark, lake, ("g", january(1), "70", "VOID", 2), ("h", january(1), "80", "DENIED", 2))
+    jobs.apply_new_claims(spark, lake, jobs.CLAIMS_BATCH)
+    assert _silver(spark, lake) == released | {"g": ("70.00", "VOID")}
+    assert rejects() == {"d": ["INVALID_AMOUNT"], "e": ["INVALID_STATUS"], "h": ["INVALID_STATUS"]}
