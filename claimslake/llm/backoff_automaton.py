@@ -4,6 +4,10 @@ A word's probability after its context is the discounted share of the context's
 followers, plus what the discounts leave times the probability after the shorter
 context, down to single words.  Every n-gram of the training texts counts.
 
+A block of texts is scored by an automaton.  Its states are contexts that
+training has, with an arc for each word seen there and a failure arc, weighted
+with what the discounts leave, to the context without its first word.
+
 Texts travel in compressed blocks.  A block asks the shards of the count table
 for the counts of its own distinct n-grams and gets them back as one array, so
 no machine needs the whole model, which grows with the corpus.
@@ -23,26 +27,28 @@ from pyspark.sql import functions as F
 from claimslake.llm.text import BASE, LOWER, SpanHasher, mix, text_chunks, word_spans
 
 ORDER = 3
-BLOCK_BYTES = 1 << 22
-BLOCKS_PER_SHARD = 4
+BLOCK_BYTES = 1 << 23
+BLOCKS_PER_SHARD = 2
+SPARE_BITS = 24  # n-gram keys are so much longer than numbers of all tokens; one n-gram in some ten million shares its key
+LANE = 256
 DISCOUNT = 0.75
 END = np.uint64(0)  # no word has this hash, in effect
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pack = zstandard.ZstdCompressor(level=1)
+    pack = zstandard.ZstdCompressor(level=6)
     for batch in batches:
         ids, train = batch.column(0), batch.column(2).to_numpy(zero_copy_only=False)
         for first, end, data, bounds in text_chunks(batch.column(1), BLOCK_BYTES):
             sizes = pa.array([bounds.tolist()], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([pack.compress(data.tobytes())]), sizes, pa.array([ids.slice(first, end - first).to_pylist()], pa.list_(pa.int64())),
+                [pa.array([pack.compress(LOWER[data].tobytes())]), sizes, pa.array([ids.slice(first, end - first).to_pylist()], pa.list_(pa.int64())),
                  pa.array([train[first:end].tolist()], pa.list_(pa.bool_()))], names=["texts", "bounds", "doc_ids", "train"])
 
 
 def _tokens(texts: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and document of each word, and of the end that follows a document's words."""
-    data = LOWER[np.frombuffer(zstandard.ZstdDecompressor().decompress(texts), np.uint8)]
+    data = np.frombuffer(zstandard.ZstdDecompressor().decompress(texts), np.uint8)
     starts, ends, doc = word_spans(data, bounds)
     n, all_docs = len(starts), np.arange(len(bounds) - 1)
     tokens, owner = np.full(n + len(all_docs), END), np.zeros(n + len(all_docs), dtype=np.int64)
@@ -58,10 +64,10 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(column[i].as_py() for column in batch.columns)
 
 
-def _gram_keys(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
+def _gram_keys(tokens: np.ndarray, owner: np.ndarray, bits: int) -> np.ndarray:
     """Key of the n-gram that ends at each token, one row a length; 0 where it would begin in another text.
 
-    The last two bits of a key are the length.
+    A key has ``bits`` bits; the last two are the length.
     """
     keys, gram = np.zeros((ORDER, len(tokens)), dtype=np.uint64), tokens
     for n in range(1, ORDER + 1):
@@ -69,14 +75,14 @@ def _gram_keys(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
             gram = mix(np.append(END, gram[:-1])[:len(tokens)] * np.uint64(BASE) + tokens)
         inside = np.arange(len(tokens)) >= n - 1
         inside[n - 1:] &= owner[n - 1:] == owner[:max(0, len(owner) - n + 1)]
-        keys[n - 1] = np.where(inside, gram & ~np.uint64(3) | np.uint64(n), 0)
+        keys[n - 1] = np.where(inside, gram >> np.uint64(64 - bits) & ~np.uint64(3) | np.uint64(n), 0)
     return keys
 
 
-def _distinct_grams(texts: bytes, bounds: list) -> tuple[np.ndarray, ...]:
+def _distinct_grams(texts: bytes, bounds: list, bits: int) -> tuple[np.ndarray, ...]:
     """Document of each token, keys as in ``_gram_keys``, the distinct ones in order and the place of each key among them."""
     tokens, owner = _tokens(texts, np.array(bounds))
-    keys = _gram_keys(tokens, owner)
+    keys = _gram_keys(tokens, owner, bits)
     distinct, place = np.unique(keys.ravel(), return_inverse=True)
     return owner, keys, distinct, place.reshape(keys.shape)
 
@@ -91,10 +97,10 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _deal(block: int, keys: np.ndarray, seen: np.ndarray, shards: int) -> pa.RecordBatch:
+def _deal(block: int, keys: np.ndarray, seen: np.ndarray, shards: int, bits: int) -> pa.RecordBatch:
     """A block's question to each shard: the steps between its sorted keys and what the block adds to their sums."""
     # Shards are ranges of the hash, so a block's answers come back in the order of its keys.
-    cuts = np.searchsorted(keys, (np.arange(shards, dtype=np.float64) * (2.0**64 / shards)).astype(np.uint64))
+    cuts = np.searchsorted(keys, (np.arange(shards, dtype=np.float64) * (2.0**bits / shards)).astype(np.uint64))
     parts = list(zip(cuts, [*cuts[1:], len(keys)]))
     return pa.RecordBatch.from_arrays(
         [pa.array(range(shards), pa.int32()), pa.array([block] * shards, pa.int64()),
@@ -103,21 +109,21 @@ def _deal(block: int, keys: np.ndarray, seen: np.ndarray, shards: int) -> pa.Rec
         names=["shard", "block", "keys", "seen"])
 
 
-def _ask_counts(shards: int):
+def _ask_counts(shards: int, bits: int):
     """Each block's distinct n-grams and how often its training texts have them."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts, bounds, train in _rows(batches):
-            owner, keys, distinct, place = _distinct_grams(texts, bounds)
+            owner, keys, distinct, place = _distinct_grams(texts, bounds, bits)
             learned = np.array(train)[owner] & (keys > 0)
-            yield _deal(block, distinct, np.bincount(place[learned], minlength=len(distinct)), shards)
+            yield _deal(block, distinct, np.bincount(place[learned], minlength=len(distinct)), shards, bits)
     return ask
 
 
-def _ask_followers(shards: int):
+def _ask_followers(shards: int, bits: int):
     """Each block's contexts that training has more than once, with the followers that this block is the first to bring."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts, bounds, answers in _rows(batches):
-            _, keys, distinct, place = _distinct_grams(texts, bounds)
+            _, keys, distinct, place = _distinct_grams(texts, bounds, bits)
             counts, first = _joined(answers, "sums", np.int64), _joined(answers, "first", bool)
             where = np.zeros(len(distinct), dtype=np.int64)
             where[place.ravel()] = np.arange(place.size)
@@ -125,7 +131,7 @@ def _ask_followers(shards: int):
             # The row above holds the n-grams one word shorter; the context ends one token earlier.
             followers = np.bincount(place.ravel()[longer - keys.shape[1] - 1], minlength=len(distinct))
             wanted = _has_followers_to_count(distinct, counts)
-            yield _deal(block, distinct[wanted], followers[wanted], shards)
+            yield _deal(block, distinct[wanted], followers[wanted], shards, bits)
     return ask
 
 
@@ -161,37 +167,68 @@ def _per_block(replies: DataFrame, name: str) -> DataFrame:
     return replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "sums", "first"))).alias(name))
 
 
-def _probabilities(counts: np.ndarray, followers: np.ndarray, ends: np.ndarray, total: int, known: int) -> np.ndarray:
-    """Probability of each token after those before it, from the counts of the n-grams that end there (one row a length).
+def _arcs(place: np.ndarray, counts: np.ndarray, followers: np.ndarray, total: int, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the arc that each n-gram stands for, and weight of the failure arc that leaves it as a context.
 
-    ``followers`` counts the different words after each n-gram; ``ends`` marks
-    the ends of texts, which nothing follows.  Known words pay a discount, which
-    together is the chance of an unknown one.
+    ``followers`` counts the different words after each n-gram.  Known words pay
+    a discount, which together is the chance of an unknown one.
     """
-    if not total:
-        return np.ones(counts.shape[1])
-    probability = np.where(counts[0] > 0, counts[0] - DISCOUNT, DISCOUNT * known) / total
-    for n in range(1, ORDER):
-        context, after = np.append(0, np.where(ends, 0, counts[n - 1])[:-1]), np.append(0, followers[n - 1][:-1])
-        share = np.maximum(counts[n] - DISCOUNT, 0) + DISCOUNT * after * probability
-        probability = np.where(context > 0, share / np.maximum(context, 1), probability)
-    return probability
-
-
-def _score(total: int, known: int):
+    weight = DISCOUNT * followers / np.maximum(counts, 1)
+    arc = np.full(len(counts), DISCOUNT * known / max(total, 1))
+    for n in range(ORDER):
+        at = np.full(len(counts), -1)
+        at[place[n]] = np.arange(place.shape[1])
+        grams = np.flatnonzero((at >= 0) & (counts > 0))
+        if not n:
+            arc[grams] = (counts[grams] - DISCOUNT) / total
+        else:
+            context, shorter = place[n - 1, at[grams] - 1], place[n - 1, at[grams]]
+            arc[grams] = (counts[grams] - DISCOUNT) / counts[context] + weight[context] * arc[shorter]
+    return arc, weight
+
+
+def _traverse(place: np.ndarray, begins: np.ndarray, seen: np.ndarray, arc: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Probability of each token; all lanes of ``LANE`` tokens advance one token a step.
+
+    A state is told by how many of the last words it remembers.  As that is at
+    most ``ORDER - 1``, a lane that starts so many tokens early is in the state
+    that a walk from the text's beginning would have reached.
+    """
+    size = place.shape[1]
+    out, starts = np.ones(size), np.arange(0, size, LANE)
+    state = np.zeros(len(starts), dtype=np.int64)
+    for step in range(1 - ORDER, LANE):
+        at = np.clip(starts + step, 0, size - 1)
+        state[begins[at]] = 0
+        chance = np.ones(len(at))
+        for _ in range(ORDER - 1):
+            fails = np.flatnonzero((state > 0) & ~seen[place[state, at]])
+            chance[fails] *= weight[place[state[fails] - 1, at[fails] - 1]]
+            state[fails] -= 1
+        taken = place[state, at]
+        if step >= 0:
+            inside = starts + step < size
+            out[at[inside]] = (chance * arc[taken])[inside]
+        state = np.minimum(state + seen[taken], ORDER - 1)
+    return out
+
+
+def _score(total: int, known: int, bits: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts, bounds, answers, more in _rows(batches):
-            doc, _, distinct, place = _distinct_grams(texts, bounds)
+            doc, _, distinct, place = _distinct_grams(texts, bounds, bits)
             counts = _joined(answers, "sums", np.int64)
             followers = np.minimum(counts, 1)
             followers[_has_followers_to_count(distinct, counts)] = _joined(more, "sums", np.int64)
-            grams, ends = counts[place], np.append(doc[1:] != doc[:-1], True)
-            base = (grams[0] + 0.5) / (total + 0.5 * (known + 1))
+            words = counts[place[0]]
+            base = (words + 0.5) / (total + 0.5 * (known + 1))
+            begins = np.append(True, doc[1:] != doc[:-1])
+            model = _traverse(place, begins, counts > 0, *_arcs(place, counts, followers, total, known)) if total else np.ones(len(doc))
             sums = lambda x: np.bincount(doc, weights=x, minlength=len(doc_ids))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(np.bincount(doc, minlength=len(doc_ids))), pa.array(sums(grams[0] > 0).astype(np.int64)),
+                [pa.array(doc_ids, pa.int64()), pa.array(np.bincount(doc, minlength=len(doc_ids))), pa.array(sums(words > 0).astype(np.int64)),
                  pa.array([total] * len(doc_ids), pa.int64()), pa.array(sums(np.log10(base))),
-                 pa.array(sums(np.log10(_probabilities(grams, followers[place], ends, total, known))))],
+                 pa.array(sums(np.log10(model)))],
                 names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return score
 
@@ -218,10 +255,11 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
     sizes = texts.mapInArrow(size, "n long").agg(F.count(F.lit(1)).alias("blocks"), F.coalesce(F.sum("n"), F.lit(0)).alias("total")).first()
     shards = max(12, -(-sizes["blocks"] // BLOCKS_PER_SHARD))
+    bits = min(64, int(sizes["total"]).bit_length() + SPARE_BITS)
     question = "shard int, block long, keys binary, seen binary"
-    counted = _exchange(texts.mapInArrow(_ask_counts(shards), question))
+    counted = _exchange(texts.mapInArrow(_ask_counts(shards, bits), question))
     known = counted.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     answers = _per_block(counted, "answers")
-    followed = _exchange(blocks.join(answers, "block").select("block", "texts", "bounds", "answers").mapInArrow(_ask_followers(shards), question))
+    followed = _exchange(blocks.join(answers, "block").select("block", "texts", "bounds", "answers").mapInArrow(_ask_followers(shards, bits), question))
     return blocks.join(answers, "block").join(_per_block(followed, "more"), "block").select("doc_ids", "texts", "bounds", "answers", "more") \
-        .mapInArrow(_score(sizes["total"], known), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        .mapInArrow(_score(sizes["total"], known, bits), "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -71,8 +71,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """log10 probability of every document; a fifth of the ids is held out of training."""
-    held_out = _held_out(5)
-    return backoff_automaton.score_texts(_table(spark, tables_dir, "documents"), ~held_out).withColumn("held_out", held_out)
+    scores = backoff_automaton.score_texts(_table(spark, tables_dir, "documents"), ~_held_out(5))
+    return scores.select("doc_id", _held_out(5).alias("held_out"), *scores.columns[1:])
 
 
 def trusted_style(spark: SparkSession, tables_dir: str) -> DataFrame:
