@@ -15,6 +15,7 @@ no machine needs the whole model, which grows with the corpus.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimslake.llm.text import BASE, LOWER, SpanHasher, mix, text_chunks, word_spans
+from claimslake.session import shared_work_dir
 
 ORDER = 3
 BLOCK_BYTES = 1 << 23
@@ -233,6 +235,20 @@ def _score(total: int, known: int, bits: int):
     return score
 
 
+def _stored_by_block(blocks: DataFrame) -> DataFrame:
+    """``blocks`` as files bucketed by ``block``, so that answers come to the texts and texts never move again.
+
+    Only the catalog can read files as buckets; the entry goes at once, the files stay for the result.
+    """
+    spark = blocks.sparkSession
+    name = f"text_blocks_{uuid.uuid4().hex}"
+    blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block") \
+        .option("path", f"{shared_work_dir(spark)}/{name}").format("parquet").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """log10 probability of every text of ``docs`` (``doc_id``, ``text``), learned from the rows where ``train`` holds.
 
@@ -243,9 +259,9 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     count and score each for itself; without a training row all tokens are
     unknown.
     """
-    blocks = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")).mapInArrow(
+    blocks = _stored_by_block(docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")).mapInArrow(
         _blocks, "texts binary, bounds array<long>, doc_ids array<long>, train array<boolean>") \
-        .checkpoint().withColumn("block", F.monotonically_increasing_id())
+        .withColumn("block", F.monotonically_increasing_id()))
     texts = blocks.select("block", "texts", "bounds", "train")
 
     def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
