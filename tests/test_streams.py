@@ -40,6 +40,35 @@ def test_drain_once_then_new_file(spark, scratch):
     assert spark.read.parquet(lake.bronze(jobs.CLAIMS_BATCH)).count() == 3
 
 
+def test_one_drain_records_when_each_file_landed(spark, scratch):
+    lake = Lake(scratch)
+    land = lake.landing(jobs.CLAIMS_BATCH)
+    for name in ("f1", "f +2%", "f3"):
+        _write(f"{land}/{name}.csv", [HEADER, _row(name)])
+    times = {"f1": dt.datetime(2025, 1, 5, 1, 2, 3, 456789), "f +2%": dt.datetime(2025, 1, 6)}
+    arrivals = spark.createDataFrame([(f"landing/claims/batch/{name}.csv", ts) for name, ts in times.items()],
+                                     "_source_file string, _ingest_ts timestamp")
+    jobs.claims_csv_to_bronze(spark, lake, dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc), arrivals)
+    rows = {r["claim_id"]: r["_ingest_ts"] for r in spark.read.parquet(lake.bronze(jobs.CLAIMS_BATCH)).collect()}
+    assert rows == {**times, "f3": dt.datetime(2025, 2, 1)}
+
+
+def test_files_of_one_batch_can_be_applied_one_after_the_other(spark, scratch):
+    from claimslake.streaming.history import by_file
+    for steps, amount in ((None, "20.00"), (by_file(), "10.00")):  # of equal versions the first applied stays
+        lake = Lake(f"{scratch}/{amount}")
+        land = lake.landing(jobs.CLAIMS_BATCH)
+        _write(f"{land}/f1.csv", [HEADER, _row("C1", amount="10.00"), _row("C2", amount="1.00")])
+        _write(f"{land}/f2.csv", [HEADER, _row("C1", amount="20.00"), _row("C2", amount="2.00", ts="2025-01-02 00:00:00")])
+        arrivals = spark.createDataFrame([(f"landing/claims/batch/f{i}.csv", dt.datetime(2025, 1, i)) for i in (1, 2)],
+                                         "_source_file string, _ingest_ts timestamp")
+        jobs.claims_csv_to_bronze(spark, lake, arrivals=arrivals)
+        for _ in range(2):
+            jobs.apply_new_claims(spark, lake, jobs.CLAIMS_BATCH, steps=steps)
+        silver = {r["claim_id"]: str(r["amount"]) for r in read_snapshot(spark, lake.silver(jobs.CLAIMS_BATCH)).collect()}
+        assert silver == {"C1": amount, "C2": "2.00"}
+
+
 def test_malformed_row_and_reordered_header_fail(spark, scratch):
     lake = Lake(scratch)
     land = lake.landing(jobs.CLAIMS_BATCH)
