@@ -8,7 +8,7 @@ import pytest
 from claimslake import jobs
 from claimslake.plans.reviews import member_snapshot_changes
 from claimslake.sources.tables import Lake, append_table, read_batches, read_snapshot
-from claimslake.streaming.history import by_month
+from claimslake.streaming.history import by_file, by_month, entering_versions
 from claimslake.streaming.incremental import folded_summary
 
 UTC = dt.timezone.utc
@@ -120,3 +120,11 @@ def test_accepted_statuses_release_rejects(spark, scratch):
     jobs.apply_new_claims(spark, lake, jobs.CLAIMS_BATCH)
     assert _silver(spark, lake) == released | {"g": ("70.00", "VOID")}
     assert rejects() == {"d": ["INVALID_AMOUNT"], "e": ["INVALID_STATUS"], "h": ["INVALID_STATUS"]}
+
+
+def test_history_moves_rows_once(spark, capsys):
+    """Wide rows are dealt out by claim, not by claim and file and then again."""
+    spec = jobs.CLAIM_FEEDS[jobs.CLAIMS_BATCH]
+    valid = spec.typed(spark.createDataFrame([], jobs.BRONZE_SCHEMAS[jobs.CLAIMS_BATCH])).select(*spec.columns)
+    entering_versions(valid, None, spec.key, spec.version, by_file()).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
