@@ -4,11 +4,12 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimslake import jobs
 from claimslake.plans.reviews import member_snapshot_changes
-from claimslake.sources.tables import Lake, append_table, read_batches, read_snapshot
-from claimslake.streaming.history import by_file, by_month, entering_versions
+from claimslake.sources.tables import Lake, append_table, bucket_of, read_batches, read_snapshot
+from claimslake.streaming.history import as_of, by_file, by_month, entering_versions
 from claimslake.streaming.incremental import folded_summary
 
 UTC = dt.timezone.utc
@@ -128,3 +129,22 @@ def test_history_moves_rows_once(spark, capsys):
     valid = spec.typed(spark.createDataFrame([], jobs.BRONZE_SCHEMAS[jobs.CLAIMS_BATCH])).select(*spec.columns)
     entering_versions(valid, None, spec.key, spec.version, by_file()).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_first_and_restored_versions_come_by_bucket(spark):
+    """A bucket's rows are in few partitions, so writing silver needn't move them."""
+    lineage = {"_ingest_ts": F.timestamp_seconds("v"), "_source_file": F.col("v").cast("string")}
+    valid = spark.range(3000).select(F.concat(F.lit("c"), F.col("id") % 1000).alias("claim"), (F.col("id") / 1000).cast("int").alias("v")).withColumns(lineage)
+    adaptive, partitions = spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        entering = entering_versions(valid, None, "claim", "v", by_file(), buckets=4)
+        past = as_of(entering.withColumn("batch", F.lit(0)), "claim", F.timestamp_seconds(F.lit(1)), 4)
+        for rows, count, newest in ((entering, 3000, 2), (past, 1000, 1)):
+            places = rows.groupBy(F.spark_partition_id(), bucket_of(F.col("claim"), 4)).agg(F.count("*").alias("n"), F.max("v").alias("v")).collect()
+            assert sum(p["n"] for p in places) == count and {p["v"] for p in places} == {newest}
+            assert len(places) < 8 + 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
